@@ -116,6 +116,21 @@ def topic_term_weights(model: LocalLDAModel, vocabulary: DataFrame, label: str |
     return out.select(F.lit(label).alias("label"), "topic_id", F.col("term_id").cast("int"), "term", "weight")
 
 
+def top_topic_terms(model: LocalLDAModel, vocabulary: DataFrame, n: int, label: str | None = None) -> DataFrame:
+    """(label, topic_id, rank, term, weight): each topic's ``n`` heaviest terms.
+
+    Only K x n values leave the model, so scoring many models stays light.
+    """
+    topics = model.describeTopics(n)
+    long = topics.select(F.col("topic").cast("int").alias("topic_id"),
+                         F.posexplode(F.arrays_zip(F.col("termIndices").alias("term_id"),
+                                                   F.col("termWeights").alias("weight"))).alias("_r", "_t"))
+    out = long.select("topic_id", (F.col("_r") + 1).alias("rank"), F.col("_t.term_id").alias("term_id"),
+                      F.col("_t.weight").alias("weight")).join(F.broadcast(vocabulary.select("term_id", "term")),
+                                                                "term_id")
+    return out.select(F.lit(label).alias("label"), "topic_id", F.col("rank").cast("int"), "term", "weight")
+
+
 def infer_document_topics(model: LocalLDAModel, vectors: DataFrame, doc_id: str = "doc_id") -> DataFrame:
     """(doc_id, topic_id, prob): the full topic mixture of each non-empty document."""
     mixed = model.transform(vectors).select(doc_id, vector_to_array("topic_distribution").alias("_p"))

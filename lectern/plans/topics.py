@@ -117,16 +117,17 @@ def save_topic_model(spark: SparkSession, base_dir: str, out_dir: str | None = N
 def score_models(models: dict[str, tp.LocalLDAModel], vocab: DataFrame, docs: DataFrame,
                  points: list[tp.GridPoint]) -> dict[str, DataFrame]:
     """Grid results and per-topic c_v for every model, with one shared window-count pass."""
-    weights = None
+    spark = docs.sparkSession
+    # Each model's top terms come from its driver-side topic matrix: K x 20 ids per model.
+    rows = []
     for p in points:
-        w = tp.topic_term_weights(models[p.label], vocab, p.label)
-        top = top_n_per_group(w, ["label", "topic_id"], [F.col("weight").desc(), F.col("term").asc()],
-                              COHERENCE_TERMS).select("label", "topic_id", "term")
-        weights = top if weights is None else weights.unionByName(top)
-    top_terms = weights.checkpoint(eager=True)
+        for t in models[p.label].describeTopics(COHERENCE_TERMS).collect():
+            rows.extend((p.label, int(t["topic"]), int(i)) for i in t["termIndices"])
+    ids = spark.createDataFrame(rows, "label string, topic_id int, term_id int")
+    top_terms = ids.join(vocab.select("term_id", "term"), "term_id").select(
+        "label", "topic_id", "term").checkpoint(eager=True)
     per_topic = ch.topic_coherence(top_terms, docs.select("doc_id", "tokens"), ["label", "topic_id"])
     per_topic = per_topic.select("label", F.col("topic_id").cast("int"), "topic_coherence").checkpoint(eager=True)
-    spark = docs.sparkSession
     grid = spark.createDataFrame([(p.grid_pos, p.label, p.num_topics, p.alpha, p.beta) for p in points],
                                  "grid_pos int, label string, num_topics int, alpha string, beta string")
     results = grid.join(ch.model_coherence(per_topic, ["label"]), "label").select(
