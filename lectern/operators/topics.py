@@ -138,7 +138,7 @@ def infer_document_topics(model: LocalLDAModel, vectors: DataFrame, doc_id: str
                 .withColumn("topic_id", F.col("topic_id").cast("int"))
 
 
-def fit_grid(vectors: DataFrame, points: list[GridPoint], parallelism: int = 4, passes: int = PASSES,
+def fit_grid(vectors: DataFrame, points: list[GridPoint], parallelism: int | None = None, passes: int = PASSES,
              seed: int = SEED) -> dict[str, LocalLDAModel]:
     """Fit every grid point on one cached corpus, several models at a time.
 
@@ -147,6 +147,7 @@ def fit_grid(vectors: DataFrame, points: list[GridPoint], parallelism: int = 4,
     """
     vectors = vectors.persist()
     num_docs = vectors.count()
+    parallelism = parallelism or max(1, min(8, vectors.sparkSession.sparkContext.defaultParallelism))
 
     def one(p: GridPoint):
         return p.label, fit_lda(vectors, p, num_docs, passes, seed)

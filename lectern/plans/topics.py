@@ -136,7 +136,7 @@ def score_models(models: dict[str, tp.LocalLDAModel], vocab: DataFrame, docs: Da
 
 
 def grid_search_job(spark: SparkSession, base_dir: str, out_dir: str, points: list[tp.GridPoint] | None = None,
-                    parallelism: int = 4) -> dict:
+                    parallelism: int | None = None) -> dict:
     """Fit and score every grid point, store each model under its label and the score tables as CSV."""
     points = points or tp.grid_points()
     inputs = model_inputs(spark, base_dir)
