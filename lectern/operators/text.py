@@ -88,7 +88,16 @@ def lemma_of(t: Column, lexicon: list[str], exceptions: dict[str, list[str]]) ->
     else:
         cands = normal
     kept = F.filter(cands, lambda c: c.isNotNull() & c.isin(lexicon)) if lexicon else F.array().cast("array<string>")
-    return F.coalesce(_shortest(kept), t)
+    resolved = F.coalesce(_shortest(kept), t)
+    # Only a listed irregular form or a token with a rule ending can change.
+    endings = sorted({suf for suf, _ in SUFFIX_RULES if not any(suf != o and suf.endswith(o) for o, _ in SUFFIX_RULES)})
+    may_change = None
+    for suf in endings:
+        cond = t.endswith(suf)
+        may_change = cond if may_change is None else (may_change | cond)
+    if exceptions:
+        may_change = may_change | t.isin(sorted(exceptions))
+    return F.when(may_change, resolved).otherwise(t)
 
 
 def lemma_table(tokens_df: DataFrame, lexicon: DataFrame, exceptions: DataFrame, tokens: str = "tokens",

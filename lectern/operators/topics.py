@@ -147,7 +147,7 @@ def fit_grid(vectors: DataFrame, points: list[GridPoint], parallelism: int | Non
     """
     vectors = vectors.persist()
     num_docs = vectors.count()
-    parallelism = parallelism or max(1, min(8, vectors.sparkSession.sparkContext.defaultParallelism))
+    parallelism = parallelism or default_parallelism(vectors.sparkSession)
 
     def one(p: GridPoint):
         return p.label, fit_lda(vectors, p, num_docs, passes, seed)
@@ -156,6 +156,36 @@ def fit_grid(vectors: DataFrame, points: list[GridPoint], parallelism: int | Non
         return dict(pool.map(one, points))
 
 
+def default_parallelism(spark: SparkSession) -> int:
+    """Models handled at once: enough concurrent small jobs to keep the executors busy."""
+    return max(1, min(16, 2 * spark.sparkContext.defaultParallelism))
+
+
+def save_grid(models: dict[str, LocalLDAModel], vocabulary: DataFrame, path: str,
+              parallelism: int | None = None) -> str:
+    """Store every model under ``path/models/<label>`` and the shared vocabulary once."""
+    vocabulary.select("term_id", "term").write.mode("overwrite").parquet(f"{path}/vocabulary")
+    workers = parallelism or default_parallelism(vocabulary.sparkSession)
+
+    def one(item):
+        label, model = item
+        model.write().overwrite().save(f"{path}/models/{label}")
+
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        list(pool.map(one, models.items()))
+    return path
+
+
+def top_term_ids(models: dict[str, LocalLDAModel], n: int, parallelism: int = 8) -> list[tuple[str, int, int]]:
+    """(label, topic_id, term_id) of each model's ``n`` heaviest terms, read from the driver-side models."""
+    def one(item):
+        label, model = item
+        return [(label, int(t["topic"]), int(i)) for t in model.describeTopics(n).collect() for i in t["termIndices"]]
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        return [row for rows in pool.map(one, models.items()) for row in rows]
+
+
 def select_best_model(grid_results: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     """The model with the highest coherence; within ``tolerance`` the lowest grid_pos wins."""
     best = grid_results.agg(F.max("coherence").alias("_best"))

@@ -119,10 +119,7 @@ def score_models(models: dict[str, tp.LocalLDAModel], vocab: DataFrame, docs: Da
     """Grid results and per-topic c_v for every model, with one shared window-count pass."""
     spark = docs.sparkSession
     # Each model's top terms come from its driver-side topic matrix: K x 20 ids per model.
-    rows = []
-    for p in points:
-        for t in models[p.label].describeTopics(COHERENCE_TERMS).collect():
-            rows.extend((p.label, int(t["topic"]), int(i)) for i in t["termIndices"])
+    rows = tp.top_term_ids({p.label: models[p.label] for p in points}, COHERENCE_TERMS)
     ids = spark.createDataFrame(rows, "label string, topic_id int, term_id int")
     top_terms = ids.join(vocab.select("term_id", "term"), "term_id").select(
         "label", "topic_id", "term").checkpoint(eager=True)
@@ -141,8 +138,7 @@ def grid_search_job(spark: SparkSession, base_dir: str, out_dir: str, points: li
     points = points or tp.grid_points()
     inputs = model_inputs(spark, base_dir)
     models = tp.fit_grid(inputs["vectors"], points, parallelism)
-    for p in points:
-        tp.save_model(models[p.label], inputs["vocab"], f"{out_dir}/models/{p.label}")
+    tp.save_grid(models, inputs["vocab"], out_dir)
     scored = score_models(models, inputs["vocab"], inputs["docs"], points)
     write_csv_table(scored["grid_results"], f"{out_dir}/coherence_grid_results_csv")
     write_csv_table(scored["per_topic"], f"{out_dir}/per_topic_coherence_csv")
