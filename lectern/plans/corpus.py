@@ -190,7 +190,7 @@ def reference_query_search(spark: SparkSession, base_dir: str) -> DataFrame:
     return sr.search_corpus(toks, sr.collection_query).select("case_id").distinct()
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in DuckDB SQL
 
 _OPINION_TEXT_SQL = """
     CASE WHEN json_valid(response_data) THEN coalesce(

@@ -37,7 +37,7 @@ def fetch_state_upsert(spark: SparkSession, base_dir: str, work: str | None = No
                                       f"{work}/checkpoint")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in DuckDB SQL
 
 INGEST_RESPONSES_SQL = """
 WITH q AS (

@@ -140,7 +140,7 @@ def approx_top_terms_by_source(spark: SparkSession, base_dir: str) -> DataFrame:
     return sk.approx_top_terms(toks, "source", "tokens", TOP_TERMS)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in DuckDB SQL
 
 _TOKENS = "regexp_extract_all(lower(coalesce(text, '')), '[\\p{L}\\p{N}_]+')"
 _CONTENT = f"list_filter({_TOKENS}, lambda x: length(x) >= 3 AND NOT list_contains(s.stop, x))"
