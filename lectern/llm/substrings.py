@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lectern.llm.words import mix, slices, split_words, window_hashes, window_starts
+from lectern.session import run_folder
 
 WINDOW_WORDS = 50
 GRAM_WORDS = 16
@@ -33,53 +34,61 @@ def _smallest(values: np.ndarray, n: int) -> np.ndarray:
     return np.minimum(out[:len(values) - n + 1], out[n - span:]) if n > span else out
 
 
-def reference_blocks(docs: DataFrame, window: int, with_windows: bool) -> DataFrame:
-    """(anchor, block, id, start, n, windows): runs of ``n`` windows that share their smallest gram."""
+def _windows(texts: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Row, start within the row, smallest gram and hash of every window."""
+    words = split_words(texts)
+    starts = window_starts(words.offsets, window)
+    if not len(starts):
+        return starts, starts, words.hashes[:0], words.hashes[:0]
+    grams = window_hashes(words.hashes, GRAM_WORDS)
+    rows = words.rows()[starts]
+    return (rows, starts - words.offsets[rows], _smallest(grams, window - GRAM_WORDS + 1)[starts],
+            window_hashes(words.hashes, window)[starts])
+
+
+def reference_blocks(docs: DataFrame, window: int) -> DataFrame:
+    """(anchor, block, id, start, n): runs of ``n`` windows that share their smallest gram, the anchor.
+
+    ``docs`` has an id and a text column.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
-                words = split_words(part.column("text"))
-                starts = window_starts(words.offsets, window)
-                if not len(starts):
+            for part in slices(batch, docs.columns[1]):
+                rows, starts, anchors, hashes = _windows(part.column(1), window)
+                if not len(rows):
                     continue
-                grams = window_hashes(words.hashes, GRAM_WORDS)
-                anchors = _smallest(grams, window - GRAM_WORDS + 1)[starts]
-                hashes = window_hashes(words.hashes, window)[starts]
-                rows = words.rows()[starts]
-                first = np.flatnonzero(np.diff(anchors, prepend=~anchors[:1]) | np.diff(rows, prepend=-1).astype(np.uint64))
-                counts = np.diff(first, append=len(starts))
+                first = np.flatnonzero((np.diff(anchors, prepend=~anchors[:1]) != 0) | (np.diff(rows, prepend=-1) != 0))
+                counts = np.diff(first, append=len(rows))
                 # The block's key covers its windows in order.
-                place = np.arange(len(starts)) - np.repeat(first, counts)
+                place = np.arange(len(rows)) - np.repeat(first, counts)
                 keys = mix(np.add.reduceat(mix(hashes + place.astype(np.uint64)), first))
-                columns = [pa.array(anchors[first].view(np.int64)), pa.array(keys.view(np.int64)),
-                           part.column("id").take(pa.array(rows[first])),
-                           pa.array((starts[first] - words.offsets[rows[first]]).astype(np.int32)),
-                           pa.array(counts.astype(np.int32))]
-                if with_windows:
-                    small = hashes.astype(np.uint32)
-                    bounds = np.append(first, len(starts)).astype(np.int32) * 4
-                    columns.append(pa.Array.from_buffers(pa.binary(), len(first),
-                                                         [None, pa.py_buffer(bounds), pa.py_buffer(small)]))
-                yield pa.RecordBatch.from_arrays(columns, names=names)
-
-    fields = "anchor long, block long, id long, start int, n int" + ", windows binary" * with_windows
-    names = [field.split()[0] for field in fields.split(", ")]
-    return docs.mapInArrow(run, fields)
-
-
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each window of a block."""
-    for batch in batches:
-        counts = batch.column("n").to_numpy()
-        if not len(counts):
-            continue
-        each = np.repeat(np.arange(len(counts)), counts)
-        place = np.arange(len(each)) - np.repeat(np.cumsum(counts) - counts, counts)
-        packed = np.frombuffer(b"".join(batch.column("windows").to_pylist()), dtype=np.int32)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("anchor").take(pa.array(each)), pa.array(packed), batch.column("id").take(pa.array(each)),
-             pa.array((batch.column("start").to_numpy()[each] + place).astype(np.int32))],
-            names=["anchor", "window", "id", "start"])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(anchors[first].view(np.int64)), pa.array(keys.view(np.int64)),
+                     part.column(0).cast(pa.int64()).take(pa.array(rows[first])), pa.array(starts[first].astype(np.int32)),
+                     pa.array(counts.astype(np.int32))], names=["anchor", "block", "id", "start", "n"])
+
+    return docs.mapInArrow(run, "anchor long, block long, id long, start int, n int")
+
+
+def anchored_windows(docs: DataFrame, window: int) -> DataFrame:
+    """(anchor, window, id, start): windows whose smallest gram is in the row's array ``anchors``.
+
+    ``docs`` has an id, a text and that column.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch.filter(batch.column("anchors").is_valid()), docs.columns[1]):
+                rows, starts, anchors, hashes = _windows(part.column(1), window)
+                lists = part.column("anchors")
+                owner = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+                wanted = mix(lists.flatten().to_numpy().view(np.uint64)) + owner.astype(np.uint64)
+                found = np.flatnonzero(np.isin(mix(anchors) + rows.astype(np.uint64), wanted))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(anchors[found].view(np.int64)), pa.array(hashes[found].view(np.int64)),
+                     part.column(0).cast(pa.int64()).take(pa.array(rows[found])), pa.array(starts[found].astype(np.int32))],
+                    names=["anchor", "window", "id", "start"])
+
+    return docs.mapInArrow(run, "anchor long, window long, id long, start int")
 
 
 def duplicate_spans(docs: DataFrame, window: int = WINDOW_WORDS, doc_id: str = "doc_id",
@@ -90,17 +99,19 @@ def duplicate_spans(docs: DataFrame, window: int = WINDOW_WORDS, doc_id: str = "
     ``window`` words.  Documents without one have no row.  Repeats within one
     document don't count.  Null texts have no words.  ``doc_id`` must be unique.
     """
-    texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
-    blocks = reference_blocks(texts, window, with_windows=False)
-    references = blocks.groupBy("anchor", "block").agg(F.min("id").alias("reference"))
-    whole = blocks.join(references, ["anchor", "block"]).filter("reference < id").select("id", "start", "n")
+    spark = docs.sparkSession
+    folder = run_folder(spark, "reference-blocks")
+    texts = docs.select(doc_id, text)
+    blocks = reference_blocks(texts, window)
+    blocks.groupBy("anchor", "block").agg(F.min("id").alias("reference"), F.max("id").alias("last")).write.parquet(folder)
+    references = spark.read.parquet(folder)
+    shared = references.filter("reference < last").select("anchor", "block", "reference")
+    whole = blocks.join(shared, ["anchor", "block"]).filter("reference < id").select("id", "start", "n")
     # Different blocks with one anchor can share windows: compare those of their first documents.
-    variants = references.groupBy("anchor").agg(F.count("*").alias("variants")) \
-        .filter("variants > 1").select("anchor")
-    full = reference_blocks(texts, window, with_windows=True)
-    firsts = (full.join(variants, "anchor").join(references, ["anchor", "block"]).filter("reference = id")
-                  .select("anchor", "id", "start", "n", "windows"))
-    windows = firsts.mapInArrow(_unpack, "anchor long, window int, id long, start int")
+    varied = references.groupBy("anchor").agg(F.count("*").alias("blocks")).filter("blocks > 1").select("anchor")
+    wanted = (references.join(varied, "anchor").groupBy(F.col("reference").alias(doc_id))
+                        .agg(F.collect_set("anchor").alias("anchors")))
+    windows = anchored_windows(texts.join(wanted, doc_id, "left"), window)
     earliest = windows.groupBy("anchor", "window").agg(F.min("id").alias("reference"), F.max("id").alias("last")) \
         .filter("reference < last").select("anchor", "window", "reference")
     single = windows.join(earliest, ["anchor", "window"]).filter("reference < id").select("id", "start", F.lit(1).alias("n"))
