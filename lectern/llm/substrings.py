@@ -51,9 +51,11 @@ def reference_blocks(docs: DataFrame, window: int) -> DataFrame:
 
     ``docs`` has an id and a text column.
     """
+    text = docs.columns[1]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, docs.columns[1]):
+            for part in slices(batch, text):
                 rows, starts, anchors, hashes = _windows(part.column(1), window)
                 if not len(rows):
                     continue
@@ -75,9 +77,11 @@ def anchored_windows(docs: DataFrame, window: int) -> DataFrame:
 
     ``docs`` has an id, a text and that column.
     """
+    text = docs.columns[1]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch.filter(batch.column("anchors").is_valid()), docs.columns[1]):
+            for part in slices(batch.filter(batch.column("anchors").is_valid()), text):
                 rows, starts, anchors, hashes = _windows(part.column(1), window)
                 lists = part.column("anchors")
                 owner = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
