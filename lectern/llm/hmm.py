@@ -43,9 +43,9 @@ class Model:
     emits: np.ndarray
 
 
-def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def tokens(texts: pa.Array, hashed: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes and classes of each text's lower-case words and its end, and row offsets."""
-    words = split_words(texts, lower=True)
+    words = split_words(texts, True, hashed)
     ends, starts = words.ends, words.starts
     tail = np.zeros(len(ends), dtype=np.uint64)
     for back in (1, 2, 3):
@@ -85,38 +85,36 @@ def _segments(classes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return table, lengths, np.append(first, len(table))
 
 
+def _relative(emits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Emissions relative to their mean over states, and that mean; products of a segment stay within range."""
+    usual = emits.mean(axis=0)
+    return emits / usual, usual
+
+
 def expected_counts(model: Model, classes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Expected transitions and emissions; each segment begins from the model's start."""
     table, lengths, _ = _segments(classes, offsets)
     order = np.argsort(-lengths, kind="stable")
-    table, lengths = table[order], lengths[order]
-    live = [int(np.searchsorted(-lengths, -t, side="left")) for t in range(SEGMENT)]
-    steps, emits = model.steps.astype(np.float32), model.emits.T.astype(np.float32)
-    states = len(steps)
-    ahead, seen = [], []
-    now = np.tile(model.start.astype(np.float32), (len(table), 1))
+    table = np.ascontiguousarray(table[order].T)
+    live = np.searchsorted(-lengths[order], -np.arange(SEGMENT), side="left").tolist()
+    emits, states = _relative(model.emits)[0], len(model.steps)
+    ahead, seen = [np.repeat(model.start[:, None], table.shape[1], axis=1)], []
     for t, n in enumerate(live):
-        seen.append(emits[table[:n, t]])
-        now = (now[:n] @ steps) * seen[-1]
-        now /= now.sum(axis=1, keepdims=True)
-        ahead.append(now)
-    moves = np.zeros((states, states))
-    emitted = np.zeros((states, model.emits.shape[1]))
-    back = np.ones((0, states), dtype=np.float32)
+        seen.append(emits[:, table[t, :n]])
+        ahead.append(model.steps.T @ ahead[-1][:, :n] * seen[-1])
+    moves, shares = np.zeros((states, states)), []
+    back = np.ones((states, 0))
     for t in range(SEGMENT - 1, -1, -1):
-        n = live[t]
-        back = np.concatenate([back, np.ones((n - len(back), states), dtype=np.float32)])
-        share = ahead[t] * back
-        share /= share.sum(axis=1, keepdims=True)
-        for k in range(states):
-            emitted[k] += np.bincount(table[:n, t], weights=share[:, k], minlength=emitted.shape[1])
+        back = np.concatenate([back, np.ones((states, live[t] - back.shape[1]))], axis=1)
+        share = ahead[t + 1] * back
+        total = share.sum(axis=0)
+        shares.append(share / total)
         into = seen[t] * back
-        before = ahead[t - 1][:n] if t else np.tile(model.start.astype(np.float32), (n, 1))
-        back = into @ steps.T
-        total = (before * back).sum(axis=1, keepdims=True)
-        moves += steps * ((before / total).T @ into)
-        back /= back.sum(axis=1, keepdims=True)
-    return moves, emitted
+        moves += ahead[t][:, :live[t]] / total @ into.T
+        back = model.steps @ into
+    shown = np.concatenate([table[t, :live[t]] for t in range(SEGMENT - 1, -1, -1)])
+    emitted = [np.bincount(shown, weights=row, minlength=emits.shape[1]) for row in np.concatenate(shares, axis=1)]
+    return moves * model.steps, np.array(emitted)
 
 
 def train(docs: DataFrame, class_counts: np.ndarray, rounds: int = ROUNDS, states: int = STATES) -> Model:
@@ -132,7 +130,7 @@ def train(docs: DataFrame, class_counts: np.ndarray, rounds: int = ROUNDS, state
             moves, emitted = np.zeros((states, states)), np.zeros((states, len(usual)))
             for batch in batches:
                 for part in slices(batch):
-                    _, classes, offsets = tokens(part.column("text"))
+                    _, classes, offsets = tokens(part.column("text"), hashed=False)
                     more = expected_counts(shared.value, classes, offsets)
                     moves += more[0]
                     emitted += more[1]
@@ -155,21 +153,20 @@ def log_likelihood(model: Model, classes: np.ndarray, offsets: np.ndarray) -> np
     """Natural log probability of each text's class sequence, summed over all state paths."""
     table, lengths, firsts = _segments(classes, offsets)
     order = np.argsort(-lengths, kind="stable")
-    live = np.searchsorted(-lengths[order], -np.arange(SEGMENT), side="left")
-    states, emits = len(model.steps), model.emits.T
-    product = np.tile(np.eye(states), (len(table), 1, 1))
-    scale = np.zeros(len(table))
-    for t, n in enumerate(live.tolist()):
-        part = (product[:n].reshape(-1, states) @ model.steps).reshape(n, states, states)
-        part *= emits[table[order[:n], t]][:, None, :]
-        size = part.max(axis=(1, 2))
-        product[:n] = part / size[:, None, None]
-        scale[:n] += np.log(size)
-    back = np.argsort(order)
-    product, scale = product[back], scale[back]
+    live = np.searchsorted(-lengths[order], -np.arange(SEGMENT + 1), side="left").tolist()
+    live[SEGMENT] = 0
+    states, (emits, usual) = len(model.steps), _relative(model.emits)
+    # From each state before a segment (second axis) to each state after it (first axis).
+    now = np.repeat(np.eye(states)[:, :, None], len(table), axis=2)
+    product = np.empty((len(table), states, states))
+    for t, n in enumerate(live[:-1]):
+        now = (model.steps.T @ now.reshape(states, -1)).reshape(states, states, n)
+        now *= emits[:, None, table[order[:n], t]]
+        product[order[live[t + 1]:n]] = now[:, :, live[t + 1]:].T
+        now = np.ascontiguousarray(now[:, :, :live[t + 1]])
     counts = np.diff(firsts)
     texts = np.argsort(-counts, kind="stable")
-    out = np.zeros(len(counts))
+    out = np.add.reduceat(np.log(usual)[classes], offsets[:-1]) if len(counts) else np.zeros(0)
     now = np.tile(model.start, (len(counts), 1))
     alive = np.searchsorted(-counts[texts], -np.arange(counts.max(initial=0)), side="left")
     for j, n in enumerate(alive.tolist()):
@@ -177,7 +174,7 @@ def log_likelihood(model: Model, classes: np.ndarray, offsets: np.ndarray) -> np
         step = np.einsum("ik,ikl->il", now[:n], product[segment])
         size = step.sum(axis=1)
         now[:n] = step / size[:, None]
-        out[texts[:n]] += np.log(size) + scale[segment]
+        out[texts[:n]] += np.log(size)
     return out
 
 

@@ -77,8 +77,8 @@ def _hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * down[starts])
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Words of every text; null counts as empty.  ``lower`` folds A-Z first."""
+def split_words(texts: pa.Array, lower: bool = False, hashed: bool = True) -> Words:
+    """Words of every text; null counts as empty.  ``lower`` folds A-Z first; without ``hashed`` all hashes are 0."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     texts = pc.binary_join_element_wise(pc.fill_null(texts, "").cast(pa.large_string()),
@@ -94,9 +94,9 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     space = SPACE[data]
     edges = np.flatnonzero(np.diff(space, prepend=True))
     starts, ends = edges[::2], edges[1::2]
-    hashes = np.empty(len(starts), dtype=np.uint64)
+    hashes = np.zeros(len(starts), dtype=np.uint64)
     at = 0
-    while at < len(starts):
+    while hashed and at < len(starts):
         to = max(at + 1, int(np.searchsorted(ends, starts[at] + PIECE_BYTES, side="right")))
         low, high = starts[at], ends[to - 1]
         hashes[at:to] = _hash_spans(data[low:high], starts[at:to] - low, ends[at:to] - low)
