@@ -27,8 +27,8 @@ from lectern.llm.words import slices
 # Contractions, letters, digits, other signs, white space: the pattern that the rank files were made for.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SHORT_PIECE = 64
-KEPT_PIECES = 600_000
-BATCH_BYTES = 32_000_000
+KEPT_PIECES = 400_000
+BATCH_BYTES = 16_000_000
 STOP = -1 << 20
 WORD_SHIFT = 8
 WORD_MASK = (1 << WORD_SHIFT) - 1
@@ -51,11 +51,11 @@ class Codec(dict):
         self.ranks = ranks
         self.split = regex.compile(pattern).findall
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int64)
+        self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
         pairs = {(ranks[token[:i]] << 32) + ranks[token[i:]]: rank for token, rank in ranks.items()
                  for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks}
         self.pair_keys = np.array([*sorted(pairs), np.iinfo(np.int64).max], dtype=np.int64)
-        self.pair_ranks = np.array([*(pairs[key] for key in sorted(pairs)), -1], dtype=np.int64)
+        self.pair_ranks = np.array([*(pairs[key] for key in sorted(pairs)), -1], dtype=np.int32)
         self.forget()
 
     def forget(self) -> None:
@@ -71,9 +71,9 @@ class Codec(dict):
 
     def pair_rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of the token that two tokens form together; -1 where there is none."""
-        keys = (left << 32) + right
+        keys = (left.astype(np.int64) << 32) + right
         found = np.searchsorted(self.pair_keys, keys)
-        return np.where(self.pair_keys[found] == keys, self.pair_ranks[found], -1)
+        return np.where(self.pair_keys[found] == keys, self.pair_ranks[found], np.int32(-1))
 
     def learn(self) -> None:
         """Merge all new pre-tokens at once.
@@ -88,11 +88,12 @@ class Codec(dict):
         self.fresh = []
         data = np.frombuffer(b"\0" + b"\0".join(pieces) + b"\0", dtype=np.uint8)
         stops = np.cumsum([0, *(len(piece) + 1 for piece in pieces)])
-        owner = np.repeat(np.arange(len(stops)), np.diff(stops, append=len(data)))
+        owner = np.repeat(np.arange(len(stops), dtype=np.int32), np.diff(stops, append=len(data)))
         tokens = self.byte_ids[data]
         tokens[stops] = STOP
-        following, before = np.arange(1, len(data) + 1), np.arange(-1, len(data) - 1)
-        pending = np.append(self.pair_rank(tokens[:-1], tokens[1:]), -1)
+        following = np.arange(1, len(data) + 1, dtype=np.int32)
+        before = following - 2
+        pending = np.append(self.pair_rank(tokens[:-1], tokens[1:]), np.int32(-1))
         # A pre-token that is a token itself needs no merging.
         whole = np.array([self.ranks.get(piece, -1) for piece in pieces], dtype=np.int64)
         done = np.flatnonzero(whole >= 0)
@@ -100,8 +101,8 @@ class Codec(dict):
         tokens[stops[done] + 1] = whole[done]
         following[stops[done] + 1] = stops[done + 1]
 
-        order = np.argsort(pending, kind="stable")
-        order = order[np.searchsorted(pending[order], 0):]
+        order = np.flatnonzero(pending >= 0).astype(np.int32)
+        order = order[np.argsort(pending[order], kind="stable")]
         heads, firsts = np.unique(pending[order], return_index=True)
         waiting = dict(zip(heads.tolist(), np.split(order, firsts[1:]), strict=True)) if len(heads) else {}
         arrived: dict[int, list[int]] = {}
@@ -116,7 +117,7 @@ class Codec(dict):
             rank = (word << WORD_SHIFT) + (bits & -bits).bit_length() - 1
             at = waiting.pop(rank, None)
             if rank in arrived:
-                late = np.array(arrived.pop(rank))
+                late = np.array(arrived.pop(rank), dtype=np.int32)
                 at = np.unique(late if at is None else np.concatenate([at, late]))
             at = at[pending[at] == rank]
             if len(at) > 1:
