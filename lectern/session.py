@@ -39,15 +39,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     setting gets a fresh folder of its own, so that tests and laptops work.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    current = spark.sparkContext.getCheckpointDir()
+    if current and not root:
+        return current.rstrip("/")
     if not root:
         master = spark.sparkContext.master or ""
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="lectern-")
-    spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    # Spark makes a new folder below the given one at every call, so set it once.
+    if not current:
+        spark.sparkContext.setCheckpointDir(root)
+    return root.rstrip("/") if spark.conf.get("spark.checkpoint.dir", None) else spark.sparkContext.getCheckpointDir()
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
