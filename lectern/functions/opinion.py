@@ -11,16 +11,11 @@ from lectern.functions.binding import bind
 # Candidate text fields of an opinion body, in priority order.
 TEXT_FIELDS = ["plain_text", "html", "html_lawbox", "html_columbia", "html_anon_2020", "xml_harvard"]
 
-CORRUPT_FIELD = "_corrupt_body"
-
-OPINION_TEXT_SCHEMA = T.StructType(
-    [T.StructField(f, T.StringType()) for f in TEXT_FIELDS]
-    + [T.StructField(CORRUPT_FIELD, T.StringType())])
+OPINION_TEXT_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in TEXT_FIELDS])
 
 # Strict JSON: no single quotes, no unquoted names, no comments.
 JSON_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT_FIELD,
     "allowSingleQuotes": "false",
     "allowUnquotedFieldNames": "false",
     "allowComments": "false",
@@ -28,10 +23,20 @@ JSON_OPTIONS = {
 }
 
 
+def is_json(body: Column) -> Column:
+    """True when a text is exactly one JSON value of any kind, with nothing after it; null for null."""
+    return F.size(F.from_json(F.concat(F.lit("["), body, F.lit("\n]")), "array<string>", JSON_OPTIONS)) == 1
+
+
+def json_object(body: Column) -> Column:
+    """The text if it is one JSON object, else null."""
+    return F.when(F.ltrim(F.translate(body, "\n\r\t", "   ")).startswith("{") & F.coalesce(is_json(body), F.lit(False)), body)
+
+
 def parse_opinion(body) -> Column:
-    """Parse a body into the six text fields plus a corrupt-record field."""
+    """The six text fields of a body; null fields when it is not one JSON object."""
     body = F.col(body) if isinstance(body, str) else body
-    return F.from_json(body, OPINION_TEXT_SCHEMA, JSON_OPTIONS)
+    return F.from_json(json_object(body), OPINION_TEXT_SCHEMA, JSON_OPTIONS)
 
 
 def _usable(v: Column) -> Column:
@@ -54,7 +59,7 @@ def first_text_field(parsed: Column) -> Column:
     return bind(parsed, pick)
 
 
-def is_corrupt(body, parsed: Column) -> Column:
-    """True when a non-null body is not valid JSON."""
+def is_corrupt(body) -> Column:
+    """True when a non-null body is not valid JSON; an empty body is not."""
     body = F.col(body) if isinstance(body, str) else body
-    return body.isNotNull() & parsed[CORRUPT_FIELD].isNotNull()
+    return body.isNotNull() & ~F.coalesce(is_json(body), F.lit(False))

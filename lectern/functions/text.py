@@ -1,7 +1,6 @@
 """Text expressions: tokens, word counts and markup removal.
 
-All of them are built-in Spark expressions, so they run inside whole-stage
-code generation on the executors.
+All of them are built-in Spark expressions, so they run in the JVM.
 """
 
 from __future__ import annotations
@@ -49,8 +48,7 @@ def drop_short_tokens(tokens, min_len: int = MIN_TOKEN_LENGTH) -> Column:
 def drop_listed_tokens(tokens, terms: list[str]) -> Column:
     """Remove every token equal to one of ``terms``; order and repeats of the rest stay.
 
-    ``terms`` is compiled into a hash set inside the expression, so callers
-    size-check the list first (see ``operators.text``).
+    ``terms`` is compiled into a hash set inside the expression.
     """
     if not terms:
         return _col(tokens)

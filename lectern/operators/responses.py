@@ -12,8 +12,8 @@ from lectern.functions.text import strip_tags
 def extract_text(responses: DataFrame, body: str = "response_data", keep: list[str] | None = None) -> DataFrame:
     """Add ``source_field``, ``raw_text`` (markup kept) and ``corrupt`` to each response.
 
-    The body is parsed once with a declared six-field schema; a body that is not
-    valid JSON gives null text and ``corrupt`` true.
+    A body that is not valid JSON, blank ones included, gives null text and
+    ``corrupt`` true; valid JSON that is no object has no text either.
     """
     keep = responses.columns if keep is None else keep
     parsed = op.parse_opinion(body)
@@ -22,7 +22,7 @@ def extract_text(responses: DataFrame, body: str = "response_data", keep: list[s
             .select(*keep,
                     op.first_text_field(F.col("_parsed")).alias("source_field"),
                     op.first_text(F.col("_parsed")).alias("raw_text"),
-                    op.is_corrupt(F.col("_body"), F.col("_parsed")).alias("corrupt")))
+                    op.is_corrupt("_body").alias("corrupt")))
 
 
 def parse_responses(responses: DataFrame, body: str = "response_data",
@@ -43,11 +43,6 @@ def split_missing_text(parsed: DataFrame, text: str = "opinion_text") -> tuple[D
     return parsed.filter(has), parsed.filter(~has)
 
 
-def flag_text(parsed: DataFrame, text: str = "opinion_text") -> DataFrame:
-    """Both halves of ``split_missing_text`` in one table, told apart by ``has_text``."""
-    return parsed.withColumn("has_text", F.col(text).isNotNull())
-
-
 def text_field_usage(responses: DataFrame, key: str = "case_id", body: str = "response_data") -> DataFrame:
     """Rows and distinct keys per supplying field, 'none' or 'corrupt'."""
     ex = extract_text(responses, body=body, keep=[key])

@@ -13,12 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.functions.text import MIN_DOCUMENT_WORDS, strip_tags, word_count
+from lectern.functions.keys import trimmed_key
 from lectern.operators import metadata as md
 from lectern.operators import responses as rs
 from lectern.operators import search as sr
 from lectern.operators import text as tx
+from lectern.operators.collection import valid_keys
 from lectern.session import run_folder
 from lectern.sources.csv import read_csv_table, write_csv_table
+from lectern.sources.pages import landed_metadata
 from lectern.sources.tables import ROW_ORDER, read_ordered, read_table
 
 HIT_COLUMNS = ["case_name", "court", "court_id", "date_filed", "docket_number", "citation",
@@ -58,16 +61,43 @@ def missing_from_merged(merged: DataFrame) -> DataFrame:
     return merged.filter(F.col("opinion_text").isNull()).select("case_id", "case_name", "in_ledger")
 
 
+def store_corpus(merged: DataFrame, out_dir: str) -> None:
+    """Store merged cases once, then the clean corpus as CSV and the cases without text."""
+    merged.write.parquet(f"{out_dir}/merged")
+    stored = merged.sparkSession.read.parquet(f"{out_dir}/merged")
+    write_csv_table(corpus_from_merged(stored), f"{out_dir}/corpus_csv")
+    missing_from_merged(stored).write.parquet(f"{out_dir}/missing_cases")
+
+
+def refreshed_cases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merged cases from the landed data: ledger and new fetches, with the hits of the search pages."""
+    ledger = read_ordered(spark, base_dir, "ledger").select("case_id", "response_data", ROW_ORDER)
+    known = ledger.select(trimmed_key("case_id").alias("case_id")).distinct()
+    fetched = valid_keys(read_table(spark, base_dir, "fetch_log")).filter("status = 200 and response_data is not null")
+    # File paths sort before '~', so a new response follows the saved ones.
+    new = (fetched.join(known, "case_id", "left_anti").groupBy("case_id")
+                  .agg(F.min_by("response_data", "seq").alias("response_data"))
+                  .withColumn(ROW_ORDER, F.struct(F.lit("~").alias("file"), F.lit(0).cast("long").alias("row"))))
+    hits = landed_metadata(read_table(spark, base_dir, "search_pages"), ROW_ORDER)
+    return md.merge_text_metadata(ledger_side(ledger.unionByName(new)),
+                                  md.collapse_duplicates(hits, "case_id", ROW_ORDER, HIT_COLUMNS), "case_id")
+
+
 # ---------------------------------------------------------------- jobs
 
+def refresh_corpus(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The clean corpus brought up to date with newly fetched opinions and landed search pages.
+
+    Writes the same tables as ``prepare_corpus``.
+    """
+    out_dir = out_dir or run_folder(spark, "refresh_corpus")
+    store_corpus(refreshed_cases(spark, base_dir), out_dir)
+    return corpus_from_merged(spark.read.parquet(f"{out_dir}/merged"))
+
+
 def prepare_corpus_job(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
     """Write the clean corpus as CSV and the cases left without text as Parquet."""
-    merged = merged_cases(spark, base_dir).persist()
-    try:
-        write_csv_table(corpus_from_merged(merged), f"{out_dir}/corpus_csv")
-        missing_from_merged(merged).write.parquet(f"{out_dir}/missing_cases")
-    finally:
-        merged.unpersist()
+    store_corpus(merged_cases(spark, base_dir), out_dir)
     return {"corpus": f"{out_dir}/corpus_csv", "missing": f"{out_dir}/missing_cases"}
 
 
@@ -99,26 +129,28 @@ def corpus_missing_cases(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def parse_responses_job(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
-    """Write parsed responses as CSV, rows without text and malformed bodies as Parquet."""
+    """Write parsed responses as Parquet and CSV, rows without text and malformed bodies as Parquet."""
     ledger = read_table(spark, base_dir, "ledger")
-    parsed = rs.parse_responses(ledger).persist()
-    try:
-        write_csv_table(parsed, f"{out_dir}/parsed_csv")
-        _, missing = rs.split_missing_text(parsed)
-        missing.write.parquet(f"{out_dir}/without_text")
-        corrupt = rs.extract_text(ledger).filter("corrupt").select("case_id", "response_data")
-        corrupt.write.parquet(f"{out_dir}/corrupt_bodies")
-    finally:
-        parsed.unpersist()
-    return {"parsed": f"{out_dir}/parsed_csv", "without_text": f"{out_dir}/without_text",
+    extracted = rs.extract_text(ledger, keep=["case_id", "response_data"])
+    extracted.select("case_id", "response_data", strip_tags("raw_text").alias("opinion_text"), "corrupt") \
+        .write.parquet(f"{out_dir}/parsed")
+    stored = spark.read.parquet(f"{out_dir}/parsed")
+    write_csv_table(stored.drop("corrupt"), f"{out_dir}/parsed_csv")
+    _, missing = rs.split_missing_text(stored.drop("corrupt"))
+    missing.write.parquet(f"{out_dir}/without_text")
+    stored.filter("corrupt").select("case_id", "response_data").write.parquet(f"{out_dir}/corrupt_bodies")
+    return {"parsed": f"{out_dir}/parsed", "csv": f"{out_dir}/parsed_csv", "without_text": f"{out_dir}/without_text",
             "corrupt": f"{out_dir}/corrupt_bodies"}
 
 
 def parse_responses(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Ledger rows with their opinion text, written as CSV and read back."""
+    """Ledger rows with their opinion text, stored as Parquet and exported as CSV.
+
+    The rows come from the Parquet copy, because CSV reads an empty text back as null.
+    """
     out_dir = out_dir or run_folder(spark, "parse_responses")
     paths = parse_responses_job(spark, base_dir, out_dir)
-    return read_csv_table(spark, paths["parsed"], "case_id string, response_data string, opinion_text string")
+    return spark.read.parquet(paths["parsed"]).select("case_id", "response_data", "opinion_text")
 
 
 def extract_text(spark: SparkSession, base_dir: str) -> DataFrame:
