@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,7 +29,10 @@ def _upsert(spark: SparkSession, table_dir: str, keys: list[str], schema: T.Stru
     def merge(batch: DataFrame, batch_id: int) -> None:
         prev = latest_version(spark, table_dir, schema, before=batch_id)
         updated = batch.select(*[f.name for f in schema.fields])
-        kept = prev.join(updated.select(*keys), keys, "left_anti") if keys else prev
+        # Null is a key value like any other.
+        new = updated.select(*[F.col(k).alias(f"new_{k}") for k in keys])
+        same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"new_{k}")) for k in keys])
+        kept = prev.join(new, same, "left_anti")
         kept.unionByName(updated).write.mode("overwrite").parquet(f"{table_dir}/v={batch_id}")
     return merge
 

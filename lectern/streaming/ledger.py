@@ -35,7 +35,8 @@ def ingest_responses(spark: SparkSession, log_path: str, ledger_path: str, appen
     Each micro-batch keeps one body per new key (lowest seq) and drops keys the
     ledger already holds, including rows appended by earlier batches, so a
     replayed batch or a restarted stream adds nothing twice.  Progress lives in
-    ``checkpoint``.  Returns the final ledger.
+    ``checkpoint``.  Files must land in the order of their seq for the first
+    success of a case to be the one of lowest seq.  Returns the final ledger.
     """
     schema = spark.read.parquet(log_path).schema
     stream = read_stream(spark, log_path, schema, max_files)
@@ -43,7 +44,7 @@ def ingest_responses(spark: SparkSession, log_path: str, ledger_path: str, appen
     def append(batch: DataFrame, batch_id: int) -> None:
         known = (current_ledger(spark, ledger_path, appended_dir)
                  .select(K.trimmed_key("case_id").alias("case_id")).distinct())
-        new = first_success_per_key(batch).join(known, "case_id", "left_anti")
+        new = first_success_per_key(co.valid_keys(batch).join(known, "case_id", "left_anti"))
         new.select("case_id", "response_data").write.mode("append").parquet(appended_dir)
 
     run_to_end(stream.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint))
