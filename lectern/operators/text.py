@@ -1,9 +1,8 @@
 """Token tables: tokenize, lemmatize, drop stop words, vocabulary and bags of words.
 
-Word lists (stop terms, the lexicon and irregular forms) are small tables.
-When a list is below ``MAX_INLINE_TERMS`` it is compiled into the token
-expression as a hash set, so filtering and lemmatizing are map-only and
-JVM-side.  Above it, the same results come from joins on exploded tokens.
+Word lists (stop terms, the lexicon and irregular forms) are fixed tables that
+do not grow with the corpus.  They are compiled into the token expression as
+hash sets, so filtering and lemmatizing are map-only and JVM-side.
 """
 
 from __future__ import annotations
@@ -14,9 +13,6 @@ from pyspark.sql import functions as F
 from lectern.functions import text as tx
 from lectern.operators.ordering import assign_positions
 
-MAX_INLINE_TERMS = 500_000
-MAX_INLINE_EXCEPTIONS = 5_000
-
 # Noun plural endings and their singular rewrites, tried when a token has no
 # listed irregular form: s, ses>s, ves>f, xes>x, zes>z, ches>ch, shes>sh,
 # men>man, ies>y.
@@ -24,13 +20,9 @@ SUFFIX_RULES = [("s", ""), ("ses", "s"), ("ves", "f"), ("xes", "x"), ("zes", "z"
                 ("ches", "ch"), ("shes", "sh"), ("men", "man"), ("ies", "y")]
 
 
-def bounded_values(df: DataFrame, col: str, limit: int) -> list | None:
-    """The distinct values of a small list table, or None when it has more than ``limit``."""
-    distinct = df.select(col).filter(F.col(col).isNotNull()).distinct()
-    head = distinct.limit(limit + 1).collect()
-    if len(head) > limit:
-        return None
-    return sorted(r[0] for r in head)
+def listed_values(df: DataFrame, col: str) -> list:
+    """The distinct non-null values of a word list."""
+    return sorted(r[0] for r in df.select(col).filter(F.col(col).isNotNull()).distinct().collect())
 
 
 def tokenize(docs: DataFrame, text: str = "text", out: str = "tokens", keep: list[str] | None = None) -> DataFrame:
@@ -39,31 +31,11 @@ def tokenize(docs: DataFrame, text: str = "text", out: str = "tokens", keep: lis
     return docs.select(*keep, tx.tokenize_text(text).alias(out))
 
 
-def _with_row_id(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("_rid", F.monotonically_increasing_id())
-
-
-def _rebuild_lists(exploded: DataFrame, docs: DataFrame, tokens: str) -> DataFrame:
-    """Regroup (row id, position, token) rows into ordered lists on their rows."""
-    lists = (exploded.groupBy("_rid")
-             .agg(F.array_sort(F.collect_list(F.struct("_pos", "_tok"))).alias("_items"))
-             .select("_rid", F.transform("_items", lambda s: s["_tok"]).alias("_new")))
-    return (docs.join(lists, "_rid", "left")
-                .withColumn(tokens, F.coalesce(F.col("_new"), F.array().cast("array<string>")))
-                .drop("_rid", "_new"))
-
-
 def remove_stopwords(docs: DataFrame, stop_terms: DataFrame, tokens: str = "tokens",
                      term_col: str = "term", min_len: int = tx.MIN_TOKEN_LENGTH) -> DataFrame:
     """Drop stop terms and tokens under ``min_len`` characters; order and repeats stay."""
-    terms = bounded_values(stop_terms, term_col, MAX_INLINE_TERMS)
-    if terms is not None:
-        return docs.withColumn(tokens, tx.drop_listed_tokens(tx.drop_short_tokens(tokens, min_len), terms))
-    base = _with_row_id(docs.withColumn(tokens, tx.drop_short_tokens(tokens, min_len)))
-    stop = stop_terms.select(F.col(term_col).alias("_tok")).distinct()
-    exploded = (base.select("_rid", F.posexplode(tokens).alias("_pos", "_tok"))
-                .join(stop, "_tok", "left_anti"))
-    return _rebuild_lists(exploded, base.drop(tokens), tokens)
+    terms = listed_values(stop_terms, term_col)
+    return docs.withColumn(tokens, tx.drop_listed_tokens(tx.drop_short_tokens(tokens, min_len), terms))
 
 
 def _candidates(t: Column) -> Column:
@@ -100,23 +72,6 @@ def lemma_of(t: Column, lexicon: list[str], exceptions: dict[str, list[str]]) ->
     return F.when(may_change, resolved).otherwise(t)
 
 
-def lemma_table(tokens_df: DataFrame, lexicon: DataFrame, exceptions: DataFrame, tokens: str = "tokens",
-                lemma_col: str = "lemma", exc_token: str = "token", exc_lemma: str = "lemma") -> DataFrame:
-    """(token, lemma) for every distinct token, resolved with joins; used for large lists."""
-    distinct = tokens_df.select(F.explode(tokens).alias("_tok")).distinct()
-    exc = exceptions.select(F.col(exc_token).alias("_tok"), F.col(exc_lemma).alias("_cand"))
-    listed = distinct.join(exc.select("_tok").distinct(), "_tok", "left_semi")
-    from_exc = listed.join(exc, "_tok").unionByName(listed.select("_tok", F.col("_tok").alias("_cand")))
-    unlisted = distinct.join(exc.select("_tok").distinct(), "_tok", "left_anti")
-    from_rules = unlisted.select("_tok", F.explode(_candidates(F.col("_tok"))).alias("_cand")) \
-                         .filter(F.col("_cand").isNotNull())
-    lex = lexicon.select(F.col(lemma_col).alias("_cand")).distinct()
-    best = (from_exc.unionByName(from_rules).join(lex, "_cand", "left_semi")
-            .groupBy("_tok").agg(F.min(F.struct(F.char_length("_cand").alias("n"), F.col("_cand").alias("c"))).alias("_b")))
-    return distinct.join(best, "_tok", "left").select(
-        F.col("_tok").alias("token"), F.coalesce(F.col("_b.c"), F.col("_tok")).alias("lemma"))
-
-
 def lemmatize(docs: DataFrame, lexicon: DataFrame, exceptions: DataFrame, tokens: str = "tokens",
               out: str | None = None, lemma_col: str = "lemma", exc_token: str = "token",
               exc_lemma: str = "lemma") -> DataFrame:
@@ -126,20 +81,11 @@ def lemmatize(docs: DataFrame, lexicon: DataFrame, exceptions: DataFrame, tokens
     table lists it, otherwise the token with its suffix rewrites.
     """
     out = out or tokens
-    lex = bounded_values(lexicon, lemma_col, MAX_INLINE_TERMS)
-    exc_rows = exceptions.select(exc_token, exc_lemma).distinct().limit(MAX_INLINE_EXCEPTIONS + 1).collect()
-    if lex is not None and len(exc_rows) <= MAX_INLINE_EXCEPTIONS:
-        exc: dict[str, list[str]] = {}
-        for r in exc_rows:
-            exc.setdefault(r[0], []).append(r[1])
-        return docs.withColumn(out, F.transform(tokens, lambda t: lemma_of(t, lex, exc)))
-    table = lemma_table(docs, lexicon, exceptions, tokens, lemma_col, exc_token, exc_lemma)
-    base = _with_row_id(docs)
-    exploded = (base.select("_rid", F.posexplode(tokens).alias("_pos", "token"))
-                .join(table, "token", "left")
-                .select("_rid", "_pos", F.coalesce("lemma", "token").alias("_tok")))
-    keep = base if out != tokens else base.drop(tokens)
-    return _rebuild_lists(exploded, keep, out)
+    lex = listed_values(lexicon, lemma_col)
+    exc: dict[str, list[str]] = {}
+    for r in exceptions.select(exc_token, exc_lemma).distinct().collect():
+        exc.setdefault(r[0], []).append(r[1])
+    return docs.withColumn(out, F.transform(tokens, lambda t: lemma_of(t, lex, exc)))
 
 
 def preprocess_corpus(docs: DataFrame, stop_terms: DataFrame, lexicon: DataFrame | None = None,
@@ -179,8 +125,12 @@ def term_counts(docs: DataFrame, group: list[str], tokens: str = "tokens", term:
 
 def build_vocabulary(docs: DataFrame, doc_id: str = "doc_id", tokens: str = "tokens") -> DataFrame:
     """Every distinct term with ids by total count descending, then term; no cut-off."""
-    bag = term_counts(docs, [doc_id], tokens)
-    freq = bag.groupBy("term").agg(F.count("*").alias("doc_freq"), F.sum("cnt").alias("term_freq"))
+    # Each document is one row: a token counts once for itself and once for its document.
+    def counted(terms, in_docs: int):
+        return F.transform(terms, lambda t: F.struct(t.alias("term"), F.lit(in_docs).alias("d"), F.lit(1 - in_docs).alias("t")))
+
+    rows = docs.select(F.inline(F.concat(counted(F.col(tokens), 0), counted(F.array_distinct(tokens), 1))))
+    freq = rows.groupBy("term").agg(F.sum("d").alias("doc_freq"), F.sum("t").alias("term_freq"))
     ids = assign_positions(freq, [F.col("term_freq").desc(), F.col("term").asc()], "term_id")
     return ids.select(F.col("term_id").cast("int"), "term", "doc_freq", "term_freq")
 

@@ -3,7 +3,7 @@
 Models are fitted with the online variational Bayes optimizer and fixed
 priors.  Documents stay distributed as sparse count vectors; each iteration
 broadcasts the K x V topic matrix and aggregates the updates, so the
-vocabulary size V is the limit of a single model (checked in ``to_vectors``).
+driver holds one such matrix for each model being fitted.
 """
 
 from __future__ import annotations
@@ -24,8 +24,7 @@ ALPHAS = ["symmetric", "asymmetric", 0.01, 0.1, 0.5]
 BETAS = ["symmetric", 0.01, 0.1, 0.5]
 PASSES = 10
 SEED = 42
-CHUNK_DOCS = 2000
-MAX_VOCABULARY = 2_000_000
+SAMPLING_RATE = 1.0
 
 
 @dataclass(frozen=True)
@@ -77,20 +76,19 @@ def to_vectors(tokens: DataFrame, vocabulary: DataFrame, doc_id: str = "doc_id",
     """Sparse count vectors indexed by term_id, for documents with at least one token.
 
     The vocabulary goes to the driver in term_id order, because the model's
-    topic matrix is K x V there anyway; its size is checked.
+    topic matrix is K x V there anyway.
     """
-    n = vocabulary.count()
-    if n > MAX_VOCABULARY:
-        raise ValueError(f"vocabulary of {n} terms exceeds {MAX_VOCABULARY}; prune it before fitting")
     terms = [r[0] for r in vocabulary.orderBy("term_id").select("term").collect()]
     cv = CountVectorizerModel.from_vocabulary(terms, inputCol=tok, outputCol=out)
     docs = tokens.filter(F.size(tok) > 0).select(doc_id, tok)
     return cv.transform(docs).select(doc_id, out), terms
 
 
-def lda_settings(point: GridPoint, num_docs: int, passes: int = PASSES, seed: int = SEED) -> LDA:
-    """Online LDA with fixed priors, ``passes`` sweeps in mini-batches of up to 2,000 documents."""
-    rate = min(1.0, CHUNK_DOCS / max(num_docs, 1))
+def lda_settings(point: GridPoint, passes: int = PASSES, seed: int = SEED, rate: float = SAMPLING_RATE) -> LDA:
+    """Online LDA with fixed priors: ``passes`` sweeps, each in steps that take a share ``rate`` of the documents.
+
+    The number of steps depends on ``passes`` and ``rate`` alone, not on the corpus.
+    """
     return LDA(k=point.num_topics, optimizer="online", seed=seed,
                maxIter=int(math.ceil(passes / rate)), subsamplingRate=rate,
                docConcentration=point.alpha_values(), topicConcentration=point.beta_value(),
@@ -98,11 +96,9 @@ def lda_settings(point: GridPoint, num_docs: int, passes: int = PASSES, seed: in
                featuresCol="features", topicDistributionCol="topic_distribution")
 
 
-def fit_lda(vectors: DataFrame, point: GridPoint, num_docs: int | None = None, passes: int = PASSES,
-            seed: int = SEED) -> LocalLDAModel:
-    """Fit one model; ``vectors`` should be cached by the caller when fitting several."""
-    num_docs = num_docs if num_docs is not None else vectors.count()
-    return lda_settings(point, num_docs, passes, seed).fit(vectors)
+def fit_lda(vectors: DataFrame, point: GridPoint, passes: int = PASSES, seed: int = SEED) -> LocalLDAModel:
+    """Fit one model; ``vectors`` should be stored by the caller when fitting several."""
+    return lda_settings(point, passes, seed).fit(vectors)
 
 
 def topic_term_weights(model: LocalLDAModel, vocabulary: DataFrame, label: str | None = None) -> DataFrame:
@@ -116,21 +112,6 @@ def topic_term_weights(model: LocalLDAModel, vocabulary: DataFrame, label: str |
     return out.select(F.lit(label).alias("label"), "topic_id", F.col("term_id").cast("int"), "term", "weight")
 
 
-def top_topic_terms(model: LocalLDAModel, vocabulary: DataFrame, n: int, label: str | None = None) -> DataFrame:
-    """(label, topic_id, rank, term, weight): each topic's ``n`` heaviest terms.
-
-    Only K x n values leave the model, so scoring many models stays light.
-    """
-    topics = model.describeTopics(n)
-    long = topics.select(F.col("topic").cast("int").alias("topic_id"),
-                         F.posexplode(F.arrays_zip(F.col("termIndices").alias("term_id"),
-                                                   F.col("termWeights").alias("weight"))).alias("_r", "_t"))
-    out = long.select("topic_id", (F.col("_r") + 1).alias("rank"), F.col("_t.term_id").alias("term_id"),
-                      F.col("_t.weight").alias("weight")).join(F.broadcast(vocabulary.select("term_id", "term")),
-                                                                "term_id")
-    return out.select(F.lit(label).alias("label"), "topic_id", F.col("rank").cast("int"), "term", "weight")
-
-
 def infer_document_topics(model: LocalLDAModel, vectors: DataFrame, doc_id: str = "doc_id") -> DataFrame:
     """(doc_id, topic_id, prob): the full topic mixture of each non-empty document."""
     mixed = model.transform(vectors).select(doc_id, vector_to_array("topic_distribution").alias("_p"))
@@ -138,22 +119,28 @@ def infer_document_topics(model: LocalLDAModel, vectors: DataFrame, doc_id: str
                 .withColumn("topic_id", F.col("topic_id").cast("int"))
 
 
-def fit_grid(vectors: DataFrame, points: list[GridPoint], parallelism: int | None = None, passes: int = PASSES,
-             seed: int = SEED) -> dict[str, LocalLDAModel]:
-    """Fit every grid point on one cached corpus, several models at a time.
+def fit_grid(vectors: DataFrame, points: list[GridPoint], vocabulary: DataFrame, path: str, n_terms: int,
+             parallelism: int | None = None, passes: int = PASSES, seed: int = SEED) -> list[tuple[str, int, int]]:
+    """Fit every grid point, several at a time, and store each under ``path/models/<label>``.
 
-    Each fit is a sequence of small Spark jobs; running a few from separate
-    threads keeps the executors busy between the driver-side updates.
+    The shared vocabulary is stored once.  Returns (label, topic_id, term_id) of
+    each topic's ``n_terms`` heaviest terms.  A model leaves the driver as soon
+    as it is stored; ``load_grid_model`` reads one again.
     """
-    vectors = vectors.persist()
-    num_docs = vectors.count()
-    parallelism = parallelism or default_parallelism(vectors.sparkSession)
+    vocabulary.select("term_id", "term").write.mode("overwrite").parquet(f"{path}/vocabulary")
+
+    def one(p: GridPoint) -> list[tuple[str, int, int]]:
+        model = fit_lda(vectors, p, passes, seed)
+        model.write().overwrite().save(f"{path}/models/{p.label}")
+        return [(p.label, int(t["topic"]), int(i)) for t in model.describeTopics(n_terms).collect() for i in t["termIndices"]]
+
+    with ThreadPoolExecutor(max_workers=parallelism or default_parallelism(vectors.sparkSession)) as pool:
+        return [row for rows in pool.map(one, points) for row in rows]
 
-    def one(p: GridPoint):
-        return p.label, fit_lda(vectors, p, num_docs, passes, seed)
 
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        return dict(pool.map(one, points))
+def load_grid_model(path: str, label: str) -> LocalLDAModel:
+    """A model that ``fit_grid`` stored."""
+    return LocalLDAModel.load(f"{path}/models/{label}")
 
 
 def default_parallelism(spark: SparkSession) -> int:
@@ -161,31 +148,6 @@ def default_parallelism(spark: SparkSession) -> int:
     return max(1, min(16, 2 * spark.sparkContext.defaultParallelism))
 
 
-def save_grid(models: dict[str, LocalLDAModel], vocabulary: DataFrame, path: str,
-              parallelism: int | None = None) -> str:
-    """Store every model under ``path/models/<label>`` and the shared vocabulary once."""
-    vocabulary.select("term_id", "term").write.mode("overwrite").parquet(f"{path}/vocabulary")
-    workers = parallelism or default_parallelism(vocabulary.sparkSession)
-
-    def one(item):
-        label, model = item
-        model.write().overwrite().save(f"{path}/models/{label}")
-
-    with ThreadPoolExecutor(max_workers=workers) as pool:
-        list(pool.map(one, models.items()))
-    return path
-
-
-def top_term_ids(models: dict[str, LocalLDAModel], n: int, parallelism: int = 8) -> list[tuple[str, int, int]]:
-    """(label, topic_id, term_id) of each model's ``n`` heaviest terms, read from the driver-side models."""
-    def one(item):
-        label, model = item
-        return [(label, int(t["topic"]), int(i)) for t in model.describeTopics(n).collect() for i in t["termIndices"]]
-
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        return [row for rows in pool.map(one, models.items()) for row in rows]
-
-
 def select_best_model(grid_results: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     """The model with the highest coherence; within ``tolerance`` the lowest grid_pos wins."""
     best = grid_results.agg(F.max("coherence").alias("_best"))

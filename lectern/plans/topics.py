@@ -29,26 +29,26 @@ COHERENCE_TERMS = 20
 LABEL_TERMS = 10
 
 
-def opinion_corpus(spark: SparkSession, base_dir: str) -> DataFrame:
-    """(doc_id, case_id, opinion_text, tokens) of the clean corpus, checkpointed."""
+def opinion_corpus(spark: SparkSession, base_dir: str, corpus: DataFrame | None = None) -> DataFrame:
+    """doc_id, tokens and all columns of the clean corpus, or of the one given, checkpointed."""
     checkpoint_root(spark)
-    merged = cp.merged_cases(spark, base_dir)
-    corpus = cp.corpus_from_merged(merged).select("case_id", "opinion_text")
+    if corpus is None:
+        corpus = cp.corpus_from_merged(cp.merged_cases(spark, base_dir))
     with_ids = assign_positions(corpus, [F.col("case_id").asc()], "doc_id")
     toks = tx.preprocess_corpus(with_ids, read_table(spark, base_dir, "stop_terms"),
                                 read_table(spark, base_dir, "lexicon"),
                                 read_table(spark, base_dir, "lemma_exceptions"),
-                                text="opinion_text", keep=["doc_id", "case_id", "opinion_text"])
+                                text="opinion_text", keep=["doc_id", *cp.CORPUS_COLUMNS])
     return toks.checkpoint(eager=True)
 
 
-def model_inputs(spark: SparkSession, base_dir: str) -> dict:
+def model_inputs(spark: SparkSession, base_dir: str, corpus: DataFrame | None = None) -> dict:
     """Corpus, vocabulary and count vectors shared by every model of a run."""
-    docs = opinion_corpus(spark, base_dir)
+    docs = opinion_corpus(spark, base_dir, corpus)
     vocab = tx.build_vocabulary(docs.select("doc_id", "tokens")).checkpoint(eager=True)
     vectors, _ = tp.to_vectors(docs, vocab)
     vectors = vectors.checkpoint(eager=True)
-    return {"docs": docs, "vocab": vocab, "vectors": vectors, "num_docs": vectors.count()}
+    return {"docs": docs, "vocab": vocab, "vectors": vectors}
 
 
 def parameter_grid(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def window_cooccurrence(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fitted(spark: SparkSession, base_dir: str, point: tp.GridPoint) -> tuple:
     inputs = model_inputs(spark, base_dir)
-    model = tp.fit_lda(inputs["vectors"], point, inputs["num_docs"])
+    model = tp.fit_lda(inputs["vectors"], point)
     return model, inputs
 
 
@@ -114,35 +114,33 @@ def save_topic_model(spark: SparkSession, base_dir: str, out_dir: str | None = N
     return mix.select(F.lit(point.label).alias("label"), "doc_id", "topic_id", "prob")
 
 
-def score_models(models: dict[str, tp.LocalLDAModel], vocab: DataFrame, docs: DataFrame,
+def score_models(top_ids: list[tuple[str, int, int]], vocab: DataFrame, docs: DataFrame,
                  points: list[tp.GridPoint]) -> dict[str, DataFrame]:
-    """Grid results and per-topic c_v for every model, with one shared window-count pass."""
+    """Grid results, per-topic c_v and top terms of every model, with one shared window-count pass."""
     spark = docs.sparkSession
-    # Each model's top terms come from its driver-side topic matrix: K x 20 ids per model.
-    rows = tp.top_term_ids({p.label: models[p.label] for p in points}, COHERENCE_TERMS)
-    ids = spark.createDataFrame(rows, "label string, topic_id int, term_id int")
+    ranked = [(*row, place) for place, row in enumerate(top_ids)]
+    ids = spark.createDataFrame(ranked, "label string, topic_id int, term_id int, place int")
     top_terms = ids.join(vocab.select("term_id", "term"), "term_id").select(
-        "label", "topic_id", "term").checkpoint(eager=True)
-    per_topic = ch.topic_coherence(top_terms, docs.select("doc_id", "tokens"), ["label", "topic_id"])
+        "label", "topic_id", "term", "place").checkpoint(eager=True)
+    per_topic = ch.topic_coherence(top_terms.drop("place"), docs.select("doc_id", "tokens"), ["label", "topic_id"])
     per_topic = per_topic.select("label", F.col("topic_id").cast("int"), "topic_coherence").checkpoint(eager=True)
     grid = spark.createDataFrame([(p.grid_pos, p.label, p.num_topics, p.alpha, p.beta) for p in points],
                                  "grid_pos int, label string, num_topics int, alpha string, beta string")
     results = grid.join(ch.model_coherence(per_topic, ["label"]), "label").select(
         "grid_pos", "label", "num_topics", "alpha", "beta", "coherence")
-    return {"grid_results": results, "per_topic": per_topic}
+    return {"grid_results": results, "per_topic": per_topic, "top_terms": top_terms}
 
 
 def grid_search_job(spark: SparkSession, base_dir: str, out_dir: str, points: list[tp.GridPoint] | None = None,
-                    parallelism: int | None = None) -> dict:
+                    parallelism: int | None = None, corpus: DataFrame | None = None) -> dict:
     """Fit and score every grid point, store each model under its label and the score tables as CSV."""
     points = points or tp.grid_points()
-    inputs = model_inputs(spark, base_dir)
-    models = tp.fit_grid(inputs["vectors"], points, parallelism)
-    tp.save_grid(models, inputs["vocab"], out_dir)
-    scored = score_models(models, inputs["vocab"], inputs["docs"], points)
+    inputs = model_inputs(spark, base_dir, corpus)
+    top_ids = tp.fit_grid(inputs["vectors"], points, inputs["vocab"], out_dir, COHERENCE_TERMS, parallelism)
+    scored = score_models(top_ids, inputs["vocab"], inputs["docs"], points)
     write_csv_table(scored["grid_results"], f"{out_dir}/coherence_grid_results_csv")
     write_csv_table(scored["per_topic"], f"{out_dir}/per_topic_coherence_csv")
-    return {**inputs, **scored, "models": models, "points": points}
+    return {**inputs, **scored, "points": points}
 
 
 def grid_search(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -151,12 +149,14 @@ def grid_search(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     return grid_search_job(spark, base_dir, out_dir)["grid_results"]
 
 
-def discover_job(spark: SparkSession, base_dir: str, out_dir: str, points: list[tp.GridPoint] | None = None) -> dict:
+def discover_job(spark: SparkSession, base_dir: str, out_dir: str, points: list[tp.GridPoint] | None = None,
+                 corpus: DataFrame | None = None) -> dict:
     """Grid search, best model, its topic clusters and the cluster summaries (CSV and JSON)."""
-    run = grid_search_job(spark, base_dir, out_dir, points)
+    run = grid_search_job(spark, base_dir, out_dir, points, corpus=corpus)
     best = tp.select_best_model(run["grid_results"]).first()
     label = best["label"]
-    weights = tp.topic_term_weights(run["models"][label], run["vocab"], label).drop("label").checkpoint(eager=True)
+    model = tp.load_grid_model(out_dir, label)
+    weights = tp.topic_term_weights(model, run["vocab"], label).drop("label").checkpoint(eager=True)
     sims = cl.topic_similarity(weights)
     topics = weights.select("topic_id").distinct()
     clusters = cl.cluster_topics(sims, topics).checkpoint(eager=True)
@@ -167,7 +167,7 @@ def discover_job(spark: SparkSession, base_dir: str, out_dir: str, points: list[
     summaries = cl.cluster_summaries(members, coh, top)
     write_csv_table(summaries, f"{out_dir}/cluster_coherence_csv")
     write_json_records(summaries, f"{out_dir}/cluster_summaries_json")
-    return {**run, "best_label": label, "weights": weights, "clusters": clusters, "summaries": summaries,
+    return {**run, "best_label": label, "model": model, "weights": weights, "clusters": clusters, "summaries": summaries,
             "cluster_terms": cl.joined_terms(top, ", ", "terms")}
 
 
@@ -178,21 +178,45 @@ def discover_topics(spark: SparkSession, base_dir: str, out_dir: str | None = No
     return run["summaries"].withColumn("label", F.lit(run["best_label"]))
 
 
-def opinion_topic_labels(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The whole project: a topic-labelled opinion table from the landed data.
-
-    The ledger is first extended with the successful responses of the fetch
-    log (once per case), then cleaned and merged with the hit metadata; the
-    grid picks a model and its clusters label every opinion.
-    """
-    out_dir = out_dir or run_folder(spark, "opinion_topic_labels")
-    run = discover_job(spark, base_dir, out_dir)
-    label = run["best_label"]
-    mix = tp.infer_document_topics(run["models"][label], run["vectors"])
-    docs = run["docs"].select("doc_id", "case_id", "opinion_text")
-    parts = lb.label_documents(docs, mix, run["clusters"], run["cluster_terms"])
+def label_corpus(spark: SparkSession, base_dir: str, out_dir: str, points: list[tp.GridPoint] | None = None,
+                 corpus: DataFrame | None = None) -> DataFrame:
+    """The corpus with its metadata and the topic clusters of the best model of the grid; writes the labels as CSV."""
+    run = discover_job(spark, base_dir, out_dir, points, corpus)
+    mix = tp.infer_document_topics(run["model"], run["vectors"])
+    parts = lb.label_documents(run["docs"].drop("tokens"), mix, run["clusters"], run["cluster_terms"])
     write_csv_table(parts["top1"].select("doc_id", "top_cluster", "top_score"), f"{out_dir}/top_cluster_csv")
     write_csv_table(parts["top3"].orderBy(F.col("relevance_score").desc(), "doc_id", "rank"),
                     f"{out_dir}/top_3_clusters_csv")
     write_csv_table(parts["labelled"], f"{out_dir}/opinions_with_topics_csv")
-    return parts["labelled"]
+    return parts["labelled"].drop("doc_id")
+
+
+def label_documents_lda(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                        points: list[tp.GridPoint] | None = None) -> DataFrame:
+    """Every opinion of the clean corpus with its metadata and topic clusters."""
+    return label_corpus(spark, base_dir, out_dir or run_folder(spark, "label_documents_lda"), points)
+
+
+def grid_search_small(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                      points: list[tp.GridPoint] | None = None) -> DataFrame:
+    """Every topic of every model of the grid with its top terms and coherence; the best model is marked."""
+    run = grid_search_job(spark, base_dir, out_dir or run_folder(spark, "grid_search_small"), points)
+    best = tp.select_best_model(run["grid_results"]).first()["label"]
+    terms = F.array_sort(F.collect_list(F.struct("place", "term")))
+    topics = run["top_terms"].groupBy("label", "topic_id").agg(F.transform(terms, lambda s: s["term"]).alias("top_terms"))
+    return (run["grid_results"].join(topics.join(run["per_topic"], ["label", "topic_id"]), "label")
+            .select("grid_pos", "label", "num_topics", "alpha", "beta", "topic_id", "top_terms", "topic_coherence",
+                    "coherence", (F.col("label") == best).alias("best")))
+
+
+def opinion_topic_labels(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                         points: list[tp.GridPoint] | None = None) -> DataFrame:
+    """The whole project: a topic-labelled opinion table from the landed data.
+
+    The ledger is extended with the successful responses of the fetch log and
+    merged with the hits of the landed search pages; the grid picks a model
+    and its clusters label every opinion.
+    """
+    out_dir = out_dir or run_folder(spark, "opinion_topic_labels")
+    corpus = cp.refresh_corpus(spark, base_dir, f"{out_dir}/corpus")
+    return label_corpus(spark, base_dir, out_dir, points, corpus)
