@@ -131,7 +131,7 @@ def mix_sources(docs: DataFrame, size: Column | None = None, doc_id: str = "doc_
                  .select("source_no", "stretch", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("base")))
     within = Window.partitionBy("source_no", "stretch").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, -1)
     start = F.col("base") + F.coalesce(F.sum("size").over(within), F.lit(0))
-    placed = laid.join(bases, ["source_no", "stretch"]).select("source_no", "doc_id", "size", start.alias("start"))
+    placed = laid.join(bases.hint("merge"), ["source_no", "stretch"]).select("source_no", "doc_id", "size", start.alias("start"))
     block = F.explode(F.expr(f"sequence(start div {block_words}, (start + size - 1) div {block_words})"))
     low = F.greatest(F.col("block") * block_words, F.col("start"))
     high = F.least((F.col("block") + 1) * block_words, F.col("start") + F.col("size"))
@@ -145,7 +145,8 @@ def mix_sources(docs: DataFrame, size: Column | None = None, doc_id: str = "doc_
         _deal, "source_no long, blocks long, shard long, first long, n long")
     slots = dealt.repartition("source_no", "shard").mapInPandas(
         _fill, "source_no long, shard long, slot long, repeat long, block long")
-    spans = slots.join(pieces, ["source_no", "block"]).select(
+    # Both sides grow with the corpus, however small their columns compress.
+    spans = slots.join(pieces.hint("merge"), ["source_no", "block"]).select(
         "shard", "source_no", "slot", "repeat", "doc_id", "first_word", "n_words")
     return Mix(documents, spans)
 

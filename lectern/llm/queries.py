@@ -56,7 +56,7 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of every document a mix by source weights takes."""
     mix = mixing.mix_sources(read_table(spark, base_dir, "documents"))
     taken = mix.spans.groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
-    return mix.documents.join(taken, "doc_id", "left").select(
+    return mix.documents.join(taken.hint("merge"), "doc_id", "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
 
 
