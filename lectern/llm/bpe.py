@@ -27,8 +27,8 @@ from lectern.llm.words import slices
 # Contractions, letters, digits, other signs, white space: the pattern that the rank files were made for.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SHORT_PIECE = 64
-KEPT_PIECES = 400_000
-BATCH_BYTES = 16_000_000
+KEPT_PIECES = 250_000
+BATCH_BYTES = 8_000_000
 STOP = -1 << 20
 WORD_SHIFT = 8
 WORD_MASK = (1 << WORD_SHIFT) - 1
