@@ -28,7 +28,7 @@ from lectern.llm.words import slices
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SHORT_PIECE = 64
 KEPT_PIECES = 250_000
-BATCH_BYTES = 8_000_000
+BATCH_BYTES = 4_000_000
 STOP = -1 << 20
 WORD_SHIFT = 8
 WORD_MASK = (1 << WORD_SHIFT) - 1
