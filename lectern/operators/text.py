@@ -135,6 +135,12 @@ def build_vocabulary(docs: DataFrame, doc_id: str = "doc_id", tokens: str = "tok
     return ids.select(F.col("term_id").cast("int"), "term", "doc_freq", "term_freq")
 
 
+def known_tokens(docs: DataFrame, vocabulary: DataFrame, doc_id: str = "doc_id", tokens: str = "tokens") -> DataFrame:
+    """(doc_id, n_known): how many of a document's tokens the vocabulary has, for documents with any."""
+    known = term_counts(docs, [doc_id], tokens).join(vocabulary.select("term"), "term", "left_semi")
+    return known.groupBy(doc_id).agg(F.sum("cnt").alias("n_known"))
+
+
 def bag_of_words(docs: DataFrame, vocabulary: DataFrame, doc_id: str = "doc_id",
                  tokens: str = "tokens") -> DataFrame:
     """(doc_id, term_id, term, cnt) for each term of each document; unknown terms ignored."""

@@ -13,12 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.functions.text import MIN_DOCUMENT_WORDS, strip_tags, word_count
-from lectern.functions.keys import trimmed_key
 from lectern.operators import metadata as md
 from lectern.operators import responses as rs
 from lectern.operators import search as sr
 from lectern.operators import text as tx
-from lectern.operators.collection import valid_keys
+from lectern.operators.collection import new_responses
 from lectern.session import run_folder
 from lectern.sources.csv import read_csv_table, write_csv_table
 from lectern.sources.pages import landed_metadata
@@ -72,12 +71,9 @@ def store_corpus(merged: DataFrame, out_dir: str) -> None:
 def refreshed_cases(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merged cases from the landed data: ledger and new fetches, with the hits of the search pages."""
     ledger = read_ordered(spark, base_dir, "ledger").select("case_id", "response_data", ROW_ORDER)
-    known = ledger.select(trimmed_key("case_id").alias("case_id")).distinct()
-    fetched = valid_keys(read_table(spark, base_dir, "fetch_log")).filter("status = 200 and response_data is not null")
     # File paths sort before '~', so a new response follows the saved ones.
-    new = (fetched.join(known, "case_id", "left_anti").groupBy("case_id")
-                  .agg(F.min_by("response_data", "seq").alias("response_data"))
-                  .withColumn(ROW_ORDER, F.struct(F.lit("~").alias("file"), F.lit(0).cast("long").alias("row"))))
+    new = new_responses(ledger, read_table(spark, base_dir, "fetch_log")).withColumn(
+        ROW_ORDER, F.struct(F.lit("~").alias("file"), F.lit(0).cast("long").alias("row")))
     hits = landed_metadata(read_table(spark, base_dir, "search_pages"), ROW_ORDER)
     return md.merge_text_metadata(ledger_side(ledger.unionByName(new)),
                                   md.collapse_duplicates(hits, "case_id", ROW_ORDER, HIT_COLUMNS), "case_id")

@@ -16,8 +16,10 @@ from lectern.functions import text as tf
 from lectern.operators import clusters as cl
 from lectern.operators import coherence as ch
 from lectern.operators import labels as lb
+from lectern.operators import responses as rs
 from lectern.operators import text as tx
 from lectern.operators import topics as tp
+from lectern.operators.collection import new_responses
 from lectern.operators.ordering import assign_positions, top_n_per_group
 from lectern.plans import corpus as cp
 from lectern.session import checkpoint_root, run_folder
@@ -29,17 +31,19 @@ COHERENCE_TERMS = 20
 LABEL_TERMS = 10
 
 
+def content_tokens(spark: SparkSession, base_dir: str, opinions: DataFrame, keep: list[str]) -> DataFrame:
+    """Lemmas of each opinion without stop terms, by the word lists of a data folder."""
+    return tx.preprocess_corpus(opinions, read_table(spark, base_dir, "stop_terms"), read_table(spark, base_dir, "lexicon"),
+                                read_table(spark, base_dir, "lemma_exceptions"), text="opinion_text", keep=keep)
+
+
 def opinion_corpus(spark: SparkSession, base_dir: str, corpus: DataFrame | None = None) -> DataFrame:
     """doc_id, tokens and all columns of the clean corpus, or of the one given, checkpointed."""
     checkpoint_root(spark)
     if corpus is None:
         corpus = cp.corpus_from_merged(cp.merged_cases(spark, base_dir))
     with_ids = assign_positions(corpus, [F.col("case_id").asc()], "doc_id")
-    toks = tx.preprocess_corpus(with_ids, read_table(spark, base_dir, "stop_terms"),
-                                read_table(spark, base_dir, "lexicon"),
-                                read_table(spark, base_dir, "lemma_exceptions"),
-                                text="opinion_text", keep=["doc_id", *cp.CORPUS_COLUMNS])
-    return toks.checkpoint(eager=True)
+    return content_tokens(spark, base_dir, with_ids, ["doc_id", *cp.CORPUS_COLUMNS]).checkpoint(eager=True)
 
 
 def model_inputs(spark: SparkSession, base_dir: str, corpus: DataFrame | None = None) -> dict:
@@ -178,9 +182,9 @@ def discover_topics(spark: SparkSession, base_dir: str, out_dir: str | None = No
     return run["summaries"].withColumn("label", F.lit(run["best_label"]))
 
 
-def label_corpus(spark: SparkSession, base_dir: str, out_dir: str, points: list[tp.GridPoint] | None = None,
-                 corpus: DataFrame | None = None) -> DataFrame:
-    """The corpus with its metadata and the topic clusters of the best model of the grid; writes the labels as CSV."""
+def label_job(spark: SparkSession, base_dir: str, out_dir: str, points: list[tp.GridPoint] | None = None,
+              corpus: DataFrame | None = None) -> dict:
+    """Label the corpus with the topic clusters of the best model of the grid; writes the labels as CSV."""
     run = discover_job(spark, base_dir, out_dir, points, corpus)
     mix = tp.infer_document_topics(run["model"], run["vectors"])
     parts = lb.label_documents(run["docs"].drop("tokens"), mix, run["clusters"], run["cluster_terms"])
@@ -188,7 +192,13 @@ def label_corpus(spark: SparkSession, base_dir: str, out_dir: str, points: list[
     write_csv_table(parts["top3"].orderBy(F.col("relevance_score").desc(), "doc_id", "rank"),
                     f"{out_dir}/top_3_clusters_csv")
     write_csv_table(parts["labelled"], f"{out_dir}/opinions_with_topics_csv")
-    return parts["labelled"].drop("doc_id")
+    return {**run, **parts}
+
+
+def label_corpus(spark: SparkSession, base_dir: str, out_dir: str, points: list[tp.GridPoint] | None = None,
+                 corpus: DataFrame | None = None) -> DataFrame:
+    """The corpus with its metadata and the topic clusters of the best model of the grid."""
+    return label_job(spark, base_dir, out_dir, points, corpus)["labelled"].drop("doc_id")
 
 
 def label_documents_lda(spark: SparkSession, base_dir: str, out_dir: str | None = None,
@@ -197,6 +207,49 @@ def label_documents_lda(spark: SparkSession, base_dir: str, out_dir: str | None
     return label_corpus(spark, base_dir, out_dir or run_folder(spark, "label_documents_lda"), points)
 
 
+def topic_trends(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                 points: list[tp.GridPoint] | None = None) -> DataFrame:
+    """How much of each filing year's opinions every topic cluster takes up."""
+    run = label_job(spark, base_dir, out_dir or run_folder(spark, "topic_trends"), points)
+    years = run["docs"].select("doc_id", F.substring("date_filed", 1, 4).alias("year"))
+    return lb.cluster_trends(run["scores"], run["top1"], years, run["cluster_terms"])
+
+
+def save_labeller(run: dict, path: str) -> str:
+    """Store what labelling needs: the best model with its vocabulary, topic clusters and their terms."""
+    tp.save_model(run["model"], run["vocab"], path)
+    run["clusters"].write.parquet(f"{path}/clusters")
+    run["cluster_terms"].write.parquet(f"{path}/cluster_terms")
+    return path
+
+
+def label_with_stored(docs: DataFrame, path: str, doc_id: str = "case_id") -> DataFrame:
+    """Label tokenized documents by a stored labeller, without fitting.
+
+    n_known and n_unknown count the tokens inside and outside the model's
+    vocabulary; a document without known tokens has null labels.
+    """
+    spark = docs.sparkSession
+    model, vocab = tp.load_model(spark, path)
+    known = tx.known_tokens(docs, vocab, doc_id)
+    counted = docs.join(known, doc_id, "left").withColumn("n_known", F.coalesce("n_known", F.lit(0).cast("long")))
+    counted = counted.withColumn("n_unknown", F.size("tokens") - F.col("n_known")).checkpoint(eager=True)
+    vectors, _ = tp.to_vectors(counted.filter("n_known > 0"), vocab, doc_id)
+    mix = tp.infer_document_topics(model, vectors, doc_id)
+    return lb.label_documents(counted.drop("tokens"), mix, spark.read.parquet(f"{path}/clusters"),
+                              spark.read.parquet(f"{path}/cluster_terms"), doc_id)["labelled"]
+
+
+def label_new_opinions(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                       points: list[tp.GridPoint] | None = None) -> DataFrame:
+    """Newly fetched opinions, labelled by the model of the saved corpus so that old and new labels compare."""
+    out_dir = out_dir or run_folder(spark, "label_new_opinions")
+    path = save_labeller(discover_job(spark, base_dir, out_dir, points), f"{out_dir}/labeller")
+    new = new_responses(read_table(spark, base_dir, "ledger"), read_table(spark, base_dir, "fetch_log"))
+    texts = rs.parse_responses(new, keep=["case_id"]).filter(tf.word_count("opinion_text") >= tf.MIN_DOCUMENT_WORDS)
+    return label_with_stored(content_tokens(spark, base_dir, texts, ["case_id", "opinion_text"]), path)
+
+
 def grid_search_small(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                       points: list[tp.GridPoint] | None = None) -> DataFrame:
     """Every topic of every model of the grid with its top terms and coherence; the best model is marked."""

@@ -103,3 +103,31 @@ def test_labels_reach_cases_that_only_the_fetch_log_has(spark, sf0001, small_gri
     new = labelled.join(saved, "case_id", "left_anti").filter("court is not null and date_filed is not null")
     assert new.count() > 0
     assert labelled.count() == cp.refresh_corpus(spark, sf0001).count()
+
+
+def test_trends_count_every_labelled_opinion_once(spark, sf0001, small_grid):
+    rows = plans.topic_trends(spark, sf0001, points=small_grid).collect()
+    years = {r["year"] for r in rows}
+    clusters = {r["cluster_id"] for r in rows}
+    assert len(rows) == len(years) * len(clusters)
+    for year in years:
+        own = [r for r in rows if r["year"] == year]
+        assert {r["n_opinions"] for r in own} == {sum(r["n_top"] for r in own)}
+        assert sum(r["mean_share"] for r in own) == pytest.approx(1)
+    corpus = cp.prepare_corpus(spark, sf0001)
+    assert sum(r["n_top"] for r in rows) == corpus.count()
+    assert years == {r[0] for r in corpus.select(F.substring("date_filed", 1, 4)).distinct().collect()}
+
+
+def test_new_opinions_are_labelled_by_the_stored_model(spark, sf0001, small_grid, tmp_path):
+    rows = plans.label_new_opinions(spark, sf0001, f"{tmp_path}/run", small_grid).collect()
+    saved = {r[0] for r in spark.read.parquet(f"{sf0001}/ledger.parquet").select(F.trim("case_id")).collect()}
+    assert rows and not saved & {r["case_id"] for r in rows} and len({r["case_id"] for r in rows}) == len(rows)
+    assert all((r["top_cluster"] is None) == (r["n_known"] == 0) for r in rows)
+
+    vocabulary = [r["term"] for r in spark.read.parquet(f"{tmp_path}/run/labeller/vocabulary").limit(2).collect()]
+    odd = spark.createDataFrame([("a", [vocabulary[0], vocabulary[0], "qqzz", vocabulary[1]]), ("b", ["qqzz"]), ("c", [])],
+                                "case_id string, tokens array<string>")
+    found = {r["case_id"]: r for r in plans.label_with_stored(odd, f"{tmp_path}/run/labeller").collect()}
+    assert [(found[k]["n_known"], found[k]["n_unknown"]) for k in "abc"] == [(3, 1), (0, 1), (0, 0)]
+    assert found["a"]["top_cluster"] is not None and found["b"]["top_cluster"] is None and found["c"]["top_cluster"] is None
