@@ -3,7 +3,9 @@
 The documents of a source, laid end to end, are cut into blocks of equal
 length.  Every output shard gets a multinomial draw of each source's slots;
 a slot's number passes through a pseudorandom permutation of the source's
-blocks, and blocks are joined by index.  All draws depend on the seed alone,
+blocks, and blocks are joined by index.  A source's short last block ends every
+pass over it, and its last slot is cut, so that a source of any size gives as
+many words as its target, rounded and at least one.  All draws depend on the seed alone,
 so a rerun or a recomputed task gives the same mix.
 """
 
@@ -89,21 +91,22 @@ def _deal(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for row in frame.itertuples():
             shards = int(row.shards)
             drawn = np.random.default_rng([SEED, 1, row.source_no]).multinomial(row.slots, np.full(shards, 1 / shards))
-            yield pd.DataFrame({"source_no": row.source_no, "blocks": row.blocks, "shard": np.arange(shards),
-                                "first": np.cumsum(drawn) - drawn, "n": drawn})[drawn > 0]
+            yield pd.DataFrame({"source_no": row.source_no, "blocks": row.blocks, "slots": row.slots, "cut": row.cut,
+                                "shard": np.arange(shards), "first": np.cumsum(drawn) - drawn, "n": drawn})[drawn > 0]
 
 
 def _fill(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The block of every slot; one full pass over a source ends before the next begins."""
+    """The block of every slot and the words it takes; one full pass over a source ends before the next begins."""
     for frame in frames:
         for row in frame.itertuples():
             slot = np.arange(row.first, row.first + row.n)
             passes = slot // row.blocks
-            block = np.empty_like(slot)
+            block = slot % row.blocks
             for p in np.unique(passes):
-                block[passes == p] = permute(slot[passes == p] % row.blocks, row.blocks, row.source_no * 64 + int(p))
+                own = (passes == p) & (block < row.blocks - 1)
+                block[own] = permute(block[own], row.blocks - 1, row.source_no * 64 + int(p))
             yield pd.DataFrame({"source_no": row.source_no, "shard": row.shard, "slot": slot, "repeat": passes,
-                                "block": block})
+                                "block": block, "room": np.where(slot == row.slots - 1, row.cut, np.iinfo(np.int64).max)})
 
 
 def mix_sources(docs: DataFrame, size: Column | None = None, doc_id: str = "doc_id", source: str = "source",
@@ -137,18 +140,22 @@ def mix_sources(docs: DataFrame, size: Column | None = None, doc_id: str = "doc_
     low = F.greatest(F.col("block") * block_words, F.col("start"))
     high = F.least((F.col("block") + 1) * block_words, F.col("start") + F.col("size"))
     pieces = placed.withColumn("block", block).select(
-        "source_no", "block", "doc_id", (low - F.col("start")).alias("first_word"), (high - low).alias("n_words"))
-
-    quotas = targets.select("source_no", F.ceil(F.col("source_size") / block_words).alias("blocks"),
-                            F.round(F.col("target") / block_words).cast("long").alias("slots")).filter("slots > 0")
+        "source_no", "block", "doc_id", (low - F.col("start")).alias("first_word"), (high - low).alias("n_words"),
+        (low - F.col("block") * block_words).alias("at"))
+
+    words = F.greatest(F.round("target").cast("long"), F.lit(1))
+    quotas = targets.filter("source_size > 0").select(
+        "source_no", "source_size", F.ceil(F.col("source_size") / block_words).alias("blocks"), words.alias("words")).selectExpr(
+        "source_no", "blocks", f"words div source_size * blocks + ceil(words % source_size / {block_words}) as slots",
+        f"if(words % source_size = 0, {block_words}, (words % source_size - 1) % {block_words} + 1) as cut")
     shards = quotas.agg(F.ceil(F.sum("slots") / SHARD_BLOCKS).alias("n")).first()["n"] or 1
     dealt = quotas.withColumn("shards", F.lit(int(shards))).mapInPandas(
-        _deal, "source_no long, blocks long, shard long, first long, n long")
+        _deal, "source_no long, blocks long, slots long, cut long, shard long, first long, n long")
     slots = dealt.repartition("source_no", "shard").mapInPandas(
-        _fill, "source_no long, shard long, slot long, repeat long, block long")
+        _fill, "source_no long, shard long, slot long, repeat long, block long, room long")
     # Both sides grow with the corpus, however small their columns compress.
-    spans = slots.join(pieces.hint("merge"), ["source_no", "block"]).select(
-        "shard", "source_no", "slot", "repeat", "doc_id", "first_word", "n_words")
+    spans = slots.join(pieces.hint("merge"), ["source_no", "block"]).filter("at < room").select(
+        "shard", "source_no", "slot", "repeat", "doc_id", "first_word", F.least("n_words", F.col("room") - F.col("at")).alias("n_words"))
     return Mix(documents, spans)
 
 

@@ -45,13 +45,23 @@ def test_targets_and_words_taken(spark):
     for row in rows:
         assert row["target"] == pytest.approx(expected[row["source"]])
     for source, target in expected.items():
-        assert abs(taken[source] - target) <= 3 * mixing.BLOCK_WORDS
+        assert abs(taken[source] - target) <= 0.5
     again = mixing.mix_sources(docs.repartition(5)).spans
     assert sorted(again.collect()) == sorted(mix.spans.collect())
     words = sum(len(row["text"].replace(" ", "_").split()) for row in mixing.mixed_documents(docs, mix).collect())
     assert words == sum(taken.values())
 
 
+def test_small_sources_meet_their_targets(spark):
+    rng = random.Random(8)
+    sizes = {"a": 1, "b": 42, "c": 100, "d": 300, "e": 513, "f": 40_000}
+    docs = documents(spark, [sentence(rng, n) for n in sizes.values()], list(sizes))
+    taken = Counter()
+    for span in mixing.mix_sources(docs).spans.collect():
+        taken[list(sizes)[span["doc_id"]]] += span["n_words"]
+    assert taken == {source: pytest.approx(target, abs=0.5) for source, target in brute_force_targets(sizes).items()}
+
+
 @pytest.mark.parametrize("size", [1, 2, 3, 100, 257, 4096])
 def test_permutation_takes_every_block_once(size):
     assert sorted(mixing.permute(np.arange(size), size, 9)) == list(range(size))
