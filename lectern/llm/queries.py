@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lectern.llm import bpe, exact, hmm, language, lines, minhash, mixing, neighbours, substrings
+from lectern.llm import bpe, exact, hmm, language, lines, minhash, mixing, neighbours, quality, ranking, substrings
 from lectern.sources.tables import read_table
 
 RANKS = "byte_bpe_50k.tiktoken"
@@ -75,3 +75,16 @@ def shared_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's group of equal texts and the one of them that stays."""
     return exact.exact_duplicates(read_table(spark, base_dir, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, to find leaked test questions."""
+    return ranking.rank_documents(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
+def text_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely every document is a good one, learnt from the labels of two thirds of them."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, base_dir, "labels")
+    scored = quality.score_quality(docs, quality.learn_quality(docs.filter(_fold(3) != 1), labels.filter(_fold(3) != 1)))
+    return scored.select("doc_id", (_fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -77,8 +77,11 @@ def _hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * down[starts])
 
 
-def split_words(texts: pa.Array, lower: bool = False, hashed: bool = True) -> Words:
-    """Words of every text; null counts as empty.  ``lower`` folds A-Z first; without ``hashed`` all hashes are 0."""
+def split_words(texts: pa.Array, lower: bool = False, hashed: bool = True, breaks: np.ndarray = SPACE) -> Words:
+    """Words of every text; null counts as empty.  ``lower`` folds A-Z first; without ``hashed`` all hashes are 0.
+
+    ``breaks`` marks the bytes that part words; the newline must be one.
+    """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     texts = pc.binary_join_element_wise(pc.fill_null(texts, "").cast(pa.large_string()),
@@ -91,7 +94,7 @@ def split_words(texts: pa.Array, lower: bool = False, hashed: bool = True) -> Wo
     bounds = bounds - bounds[0]
     if lower:
         data = LOWER[data]
-    space = SPACE[data]
+    space = breaks[data]
     edges = np.flatnonzero(np.diff(space, prepend=True))
     starts, ends = edges[::2], edges[1::2]
     hashes = np.zeros(len(starts), dtype=np.uint64)
