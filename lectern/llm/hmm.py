@@ -27,7 +27,8 @@ STATES = 6
 CLASSES = 4096
 ROUNDS = 6
 SEGMENT = 64
-BLOCK_BYTES = 16_000_000
+SLICE_BYTES = 1_000_000
+BLOCK_BYTES = 4_000_000
 SEED = 3
 # The end of a text is a token of its own, with a class of its own.
 END_CLASS = CLASSES
@@ -59,30 +60,48 @@ def tokens(texts: pa.Array, hashed: bool = True) -> tuple[np.ndarray, np.ndarray
 
 
 def count_words(docs: DataFrame) -> DataFrame:
-    """(word, class, n): occurrences of every word hash, summed within each task first."""
+    """(word, class, n): occurrences of every word hash, summed within each slice of a task first."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes, classes = zip(*(tokens(part.column("text"))[:2] for part in slices(batch)), strict=True) \
-                if batch.num_rows else ((np.zeros(0, np.uint64),), (np.zeros(0, np.int32),))
-            found, first, n = np.unique(np.concatenate(hashes), return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(np.concatenate(classes)[first]),
-                                              pa.array(n.astype(np.int64))], names=["word", "class", "n"])
+            for part in slices(batch, size=SLICE_BYTES):
+                hashes, classes, _ = tokens(part.column("text"))
+                found, first, n = np.unique(hashes, return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(classes[first]), pa.array(n.astype(np.int64))],
+                                                 names=["word", "class", "n"])
 
     rows = docs.select("text").mapInArrow(run, "word long, class int, n long")
     return rows.groupBy("word").agg(F.first("class").alias("class"), F.sum("n").alias("n"))
 
 
-def _segments(classes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Classes cut into rows of ``SEGMENT``, each row's length, and the segments of each text."""
+@dataclass
+class Segments:
+    """Texts cut into runs of ``SEGMENT`` tokens that are worked on side by side, the longest first.
+
+    ``order``: the segment in each place.  ``firsts``: the first segment of each text.  For each step within the
+    segments, ``shown`` has the classes and ``seen`` the emissions, states by segments still going on.
+    """
+
+    order: np.ndarray
+    firsts: np.ndarray
+    shown: list[np.ndarray]
+    seen: list[np.ndarray]
+
+
+def _segments(model: Model, classes: np.ndarray, offsets: np.ndarray) -> Segments:
     sizes = np.diff(offsets)
     counts = -(-sizes // SEGMENT)
     first = np.cumsum(counts) - counts
     place = np.arange(len(classes)) - np.repeat(offsets[:-1], sizes)
-    table = np.zeros((int(counts.sum()), SEGMENT), dtype=np.int32)
+    table = np.zeros((int(counts.sum()), SEGMENT), dtype=np.int64)
     table[np.repeat(first, sizes) + place // SEGMENT, place % SEGMENT] = classes
     lengths = np.full(len(table), SEGMENT)
     lengths[first + counts - 1] = sizes - (counts - 1) * SEGMENT
-    return table, lengths, np.append(first, len(table))
+    order = np.argsort(-lengths, kind="stable")
+    table = np.ascontiguousarray(table[order].T)
+    live = np.searchsorted(-lengths[order], -np.arange(SEGMENT), side="left").tolist()
+    shown = [row[:n] for row, n in zip(table, live, strict=True)]
+    by_class = np.ascontiguousarray(_relative(model.emits)[0].T)
+    return Segments(order, np.append(first, len(order)), shown, [np.ascontiguousarray(by_class.take(row, axis=0).T) for row in shown])
 
 
 def _relative(emits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -91,30 +110,67 @@ def _relative(emits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return emits / usual, usual
 
 
-def expected_counts(model: Model, classes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Expected transitions and emissions; each segment begins from the model's start."""
-    table, lengths, _ = _segments(classes, offsets)
-    order = np.argsort(-lengths, kind="stable")
-    table = np.ascontiguousarray(table[order].T)
-    live = np.searchsorted(-lengths[order], -np.arange(SEGMENT), side="left").tolist()
-    emits, states = _relative(model.emits)[0], len(model.steps)
-    ahead, seen = [np.repeat(model.start[:, None], table.shape[1], axis=1)], []
-    for t, n in enumerate(live):
-        seen.append(emits[:, table[t, :n]])
-        ahead.append(model.steps.T @ ahead[-1][:, :n] * seen[-1])
+def _products(model: Model, segments: Segments) -> np.ndarray:
+    """For each segment, what every state before it gives every state after it (second to third axis)."""
+    states, order = len(model.steps), segments.order
+    now = np.repeat(np.eye(states)[:, :, None], len(order), axis=2)
+    product = np.empty((len(order), states, states))
+    for t, seen in enumerate(segments.seen):
+        now = (model.steps.T @ now.reshape(states, -1)).reshape(now.shape)
+        now *= seen[:, None]
+        live = segments.seen[t + 1].shape[1] if t + 1 < SEGMENT else 0
+        if live < now.shape[2]:
+            product[order[live:now.shape[2]]] = now[:, :, live:].T
+            now = np.ascontiguousarray(now[:, :, :live])
+    return product
+
+
+def _messages(start: np.ndarray, product: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """States before each segment given the text so far, how well they explain the text after it, and each text's log probability."""
+    counts = np.diff(firsts)
+    texts = np.argsort(-counts, kind="stable")
+    alive = np.searchsorted(-counts[texts], -np.arange(counts.max(initial=0)), side="left").tolist()
+    before, after = np.empty(product.shape[:2]), np.ones(product.shape[:2])
+    now, logs = np.tile(start, (len(counts), 1)), np.zeros(len(counts))
+    for j, n in enumerate(alive):
+        segment = firsts[texts[:n]] + j
+        before[segment] = now[:n]
+        step = np.einsum("ik,ikl->il", now[:n], product[segment])
+        size = step.sum(axis=1)
+        now[:n] = step / size[:, None]
+        logs[texts[:n]] += np.log(size)
+    for j in range(len(alive) - 1, 0, -1):
+        segment = firsts[texts[:alive[j]]] + j
+        step = np.einsum("ikl,il->ik", product[segment], after[segment])
+        after[segment - 1] = step / step.sum(axis=1, keepdims=True)
+    return before, after, logs
+
+
+def expected_counts(model: Model, classes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Expected first states, transitions and emissions of whole texts, by forward and backward steps.
+
+    Segments run side by side; what comes before and after each is known from the segments' products.
+    """
+    segments, states = _segments(model, classes, offsets), len(model.steps)
+    before, after, _ = _messages(model.start, _products(model, segments), segments.firsts)
+    ahead, after = [before[segments.order].T], after[segments.order].T
+    for seen in segments.seen:
+        ahead.append(model.steps.T @ ahead[-1][:, :seen.shape[1]] * seen)
     moves, shares = np.zeros((states, states)), []
     back = np.ones((states, 0))
     for t in range(SEGMENT - 1, -1, -1):
-        back = np.concatenate([back, np.ones((states, live[t] - back.shape[1]))], axis=1)
+        seen = segments.seen[t]
+        back = np.concatenate([back, after[:, back.shape[1]:seen.shape[1]]], axis=1)
         share = ahead[t + 1] * back
         total = share.sum(axis=0)
         shares.append(share / total)
-        into = seen[t] * back
-        moves += ahead[t][:, :live[t]] / total @ into.T
+        into = seen * back
+        moves += ahead[t][:, :seen.shape[1]] / total @ into.T
         back = model.steps @ into
-    shown = np.concatenate([table[t, :live[t]] for t in range(SEGMENT - 1, -1, -1)])
-    emitted = [np.bincount(shown, weights=row, minlength=emits.shape[1]) for row in np.concatenate(shares, axis=1)]
-    return moves * model.steps, np.array(emitted)
+    opening = (ahead[0] * back)[:, np.isin(segments.order, segments.firsts[:-1])]
+    shown = np.concatenate(segments.shown[::-1])
+    emitted = [np.bincount(shown, weights=row, minlength=model.emits.shape[1]) for row in np.concatenate(shares, axis=1)]
+    return (opening / opening.sum(axis=0)).sum(axis=1), moves * model.steps, np.array(emitted)
 
 
 def train(docs: DataFrame, class_counts: np.ndarray, rounds: int = ROUNDS, states: int = STATES) -> Model:
@@ -127,55 +183,31 @@ def train(docs: DataFrame, class_counts: np.ndarray, rounds: int = ROUNDS, state
         shared = docs.sparkSession.sparkContext.broadcast(model)
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            moves, emitted = np.zeros((states, states)), np.zeros((states, len(usual)))
+            total = np.zeros((states, 1 + states + len(usual)))
             for batch in batches:
-                for part in slices(batch):
+                for part in slices(batch, size=SLICE_BYTES):
                     _, classes, offsets = tokens(part.column("text"), hashed=False)
-                    more = expected_counts(shared.value, classes, offsets)
-                    moves += more[0]
-                    emitted += more[1]
-            both = np.concatenate([moves, emitted], axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(range(states)), pa.array(list(both), pa.list_(pa.float64()))],
+                    opening, moves, emitted = expected_counts(shared.value, classes, offsets)
+                    total += np.concatenate([opening[:, None], moves, emitted], axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(range(states)), pa.array(list(total), pa.list_(pa.float64()))],
                                              names=["state", "counts"])
 
         rows = docs.select("text").mapInArrow(run, "state long, counts array<double>")
         sums = rows.select("state", F.posexplode("counts").alias("place", "count")).groupBy("state", "place").agg(F.sum("count").alias("n"))
-        total = np.zeros((states, states + len(usual)))
+        total = np.zeros((states, 1 + states + len(usual)))
         for row in sums.collect():
             total[row["state"], row["place"]] = row["n"]
-        moves, emitted = total[:, :states] + 0.1, total[:, states:] + 10 * usual
-        model = Model(emitted.sum(axis=1) / emitted.sum(), moves / moves.sum(axis=1, keepdims=True),
+        opening, moves, emitted = total[:, 0] + 0.1, total[:, 1:states + 1] + 0.1, total[:, states + 1:] + 10 * usual
+        model = Model(opening / opening.sum(), moves / moves.sum(axis=1, keepdims=True),
                       emitted / emitted.sum(axis=1, keepdims=True))
     return model
 
 
 def log_likelihood(model: Model, classes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Natural log probability of each text's class sequence, summed over all state paths."""
-    table, lengths, firsts = _segments(classes, offsets)
-    order = np.argsort(-lengths, kind="stable")
-    live = np.searchsorted(-lengths[order], -np.arange(SEGMENT + 1), side="left").tolist()
-    live[SEGMENT] = 0
-    states, (emits, usual) = len(model.steps), _relative(model.emits)
-    # From each state before a segment (second axis) to each state after it (first axis).
-    now = np.repeat(np.eye(states)[:, :, None], len(table), axis=2)
-    product = np.empty((len(table), states, states))
-    for t, n in enumerate(live[:-1]):
-        now = (model.steps.T @ now.reshape(states, -1)).reshape(states, states, n)
-        now *= emits[:, None, table[order[:n], t]]
-        product[order[live[t + 1]:n]] = now[:, :, live[t + 1]:].T
-        now = np.ascontiguousarray(now[:, :, :live[t + 1]])
-    counts = np.diff(firsts)
-    texts = np.argsort(-counts, kind="stable")
-    out = np.add.reduceat(np.log(usual)[classes], offsets[:-1]) if len(counts) else np.zeros(0)
-    now = np.tile(model.start, (len(counts), 1))
-    alive = np.searchsorted(-counts[texts], -np.arange(counts.max(initial=0)), side="left")
-    for j, n in enumerate(alive.tolist()):
-        segment = firsts[texts[:n]] + j
-        step = np.einsum("ik,ikl->il", now[:n], product[segment])
-        size = step.sum(axis=1)
-        now[:n] = step / size[:, None]
-        out[texts[:n]] += np.log(size)
-    return out
+    segments = _segments(model, classes, offsets)
+    usual = np.add.reduceat(np.log(_relative(model.emits)[1])[classes], offsets[:-1]) if len(offsets) > 1 else np.zeros(0)
+    return usual + _messages(model.start, _products(model, segments), segments.firsts)[2]
 
 
 def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str = "text", rounds: int = ROUNDS) -> DataFrame:
@@ -207,7 +239,7 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
             blocks = batch.column("block").to_numpy()
             for block in np.unique(blocks).tolist():
                 own = batch.filter(pa.array(blocks == block))
-                found = np.unique(np.concatenate([np.unique(tokens(part.column("text"))[0]) for part in slices(own)]))
+                found = np.unique(np.concatenate([np.unique(tokens(part.column("text"))[0]) for part in slices(own, size=SLICE_BYTES)]))
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), block)), pa.array(found.view(np.int64))],
                                                  names=["block", "word"])
 
@@ -219,7 +251,7 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
         n = np.append(known.column("n").to_numpy()[order], 0)
         out = []
         for batch in own.combine_chunks().to_batches():
-            for part in slices(batch):
+            for part in slices(batch, size=SLICE_BYTES):
                 hashes, classes, offsets = tokens(part.column("text"))
                 at = np.searchsorted(words, hashes)
                 count = np.where(words[at] == hashes, n[at], 0)

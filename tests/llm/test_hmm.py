@@ -51,18 +51,44 @@ def test_expected_counts_equal_enumeration():
     rng = np.random.default_rng(2)
     model = hmm.Model(rng.dirichlet([1] * 2), rng.dirichlet([1] * 2, 2), rng.dirichlet([1] * 4, 2))
     text = np.array([0, 3, 1, 2])
-    moves, emitted = np.zeros((2, 2)), np.zeros((2, 4))
+    opening, moves, emitted = np.zeros(2), np.zeros((2, 2)), np.zeros((2, 4))
     total = 0.0
     for path in np.ndindex(*[2] * 5):
         p = model.start[path[0]] * np.prod([model.steps[a, b] * model.emits[b, c]
                                            for a, b, c in zip(path, path[1:], text, strict=False)])
         total += p
+        opening[path[0]] += p
         for a, b, c in zip(path, path[1:], text, strict=False):
             moves[a, b] += p
             emitted[b, c] += p
     found = hmm.expected_counts(model, text, np.array([0, 4]))
-    np.testing.assert_allclose(found[0], moves / total, rtol=1e-4)
-    np.testing.assert_allclose(found[1], emitted / total, rtol=1e-4)
+    for own, expected in zip(found, (opening, moves, emitted), strict=True):
+        np.testing.assert_allclose(own, expected / total, rtol=1e-9)
+
+
+def test_expected_counts_of_long_texts_equal_plain_steps():
+    """Texts longer than a segment are learnt from as a whole."""
+    rng = np.random.default_rng(3)
+    model = hmm.Model(rng.dirichlet([1] * 3), rng.dirichlet([1] * 3, 3), rng.dirichlet([1] * 9, 3))
+    texts = [rng.integers(0, 9, n) for n in (200, 1, 64, 65, 128, 700)]
+    opening, moves, emitted = np.zeros(3), np.zeros((3, 3)), np.zeros((3, 9))
+    for text in texts:
+        ahead, back = [model.start], [np.ones(3)]
+        for c in text:
+            state = ahead[-1] @ model.steps * model.emits[:, c]
+            ahead.append(state / state.sum())
+        for c in text[::-1]:
+            state = model.steps @ (model.emits[:, c] * back[-1])
+            back.append(state / state.sum())
+        back.reverse()
+        opening += ahead[0] * back[0] / (ahead[0] @ back[0])
+        for t, c in enumerate(text):
+            pairs = ahead[t][:, None] * model.steps * model.emits[:, c] * back[t + 1]
+            moves += pairs / pairs.sum()
+            emitted[:, c] += pairs.sum(axis=0) / pairs.sum()
+    found = hmm.expected_counts(model, np.concatenate(texts), np.cumsum([0, *map(len, texts)]))
+    for own, expected in zip(found, (opening, moves, emitted), strict=True):
+        np.testing.assert_allclose(own, expected, rtol=1e-7)
 
 
 def test_model_beats_the_unigram_on_texts_it_has_not_seen(spark, sf001):
