@@ -29,8 +29,8 @@ def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     and plays no part in the comparison.  ``doc_id`` must be unique.
 
     Each level counts its slices with partial sums before the shuffle and
-    joins the counts back, so a slice that a third of all documents share is
-    a skewed join, which Spark splits.
+    stores the counts of those that repeat.  Joined back from there, a slice that
+    a third of all documents share is a skewed join, which Spark splits.
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "exact")
@@ -45,10 +45,12 @@ def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
         level = level.select("id", "size", "sha", "part", key.alias("slice"),
                              F.expr(f"substring(rest, {width + 1})").alias("rest"))
         best = F.max_by("id", F.struct("size", -F.col("id")))
-        groups = level.groupBy("part", "slice").agg(F.count("*").alias("n"), best.alias("keep"))
-        found = level.join(groups, ["part", "slice"]).select(
-            "id", "size", "sha", "keep", "n", "rest",
-            ((F.col("n") == 1) | (F.char_length("slice") < width)).alias("done"))
+        groups = level.groupBy("part", "slice").agg(F.count("*").alias("n"), best.alias("keep")).filter("n > 1")
+        groups.write.parquet(f"{folder}/groups-{depth}")
+        repeated = spark.read.parquet(f"{folder}/groups-{depth}")
+        found = level.join(repeated, ["part", "slice"], "left").select(
+            "id", "size", "sha", F.coalesce("keep", "id").alias("keep"), F.coalesce("n", F.lit(1)).alias("n"), "rest",
+            (F.col("n").isNull() | (F.char_length("slice") < width)).alias("done"))
         path = f"{folder}/level-{depth}"
         found.write.partitionBy("done").parquet(path)
         stored = spark.read.schema(found.schema).parquet(path)

@@ -3,8 +3,12 @@
 Byte 2- to 4-grams are hashed to embeddings; their mean goes through one
 linear layer.  The model is fitted in numpy by stochastic gradient descent on a
 bounded sample of labelled documents, ``SAMPLE_PER_LANGUAGE`` for each language.
-A part of the sample sets the temperature of the probabilities and the score
-below which a prediction is rejected.
+A part of the sample sets the temperature of the probabilities and the limits
+of rejection.
+
+A softmax is as sure of a foreign language as of a learnt one.  So a text is also
+measured against how often the predicted language uses each subword: one whose
+subwords are much rarer than those of usual texts is rejected.
 """
 
 from __future__ import annotations
@@ -28,15 +32,23 @@ EPOCHS = 8
 RATE = 4.0
 SEED = 5
 UNKNOWN = "und"
+# A text is foreign if its subwords surprise this much more than those of 99 of 100 known texts, and what short texts
+# are allowed on top, divided by the root of their subwords.
+FOREIGN = 1.1
+SHORT = 6.0
 
 
 @dataclass
 class Model:
-    """``table`` holds every subword's contribution to each language's logit."""
+    """``table``: every subword's contribution to each language's logit, then how rare it is in each language.
+
+    Predictions with a lower score than ``reject_below`` are rejected, and texts that surprise by more than ``reject_above``.
+    """
 
     languages: list[str]
     table: np.ndarray
     reject_below: float
+    reject_above: float
 
 
 def subwords(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
@@ -76,11 +88,11 @@ def labelled_sample(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) ->
 
 
 def fit(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Model:
-    """Learn from the columns text and lang of ``docs``; without labels the model knows no language."""
+    """Learn from the columns text and lang of ``docs``; without labels the model knows no language and rejects nothing."""
     rows = sorted(labelled_sample(docs, per_language).collect(), key=lambda row: row["id"])
     languages = sorted({row["lang"] for row in rows})
     if not rows:
-        return Model([], np.zeros((BUCKETS, 0), np.float32), 1.0)
+        return Model([], np.zeros((BUCKETS, 0), np.float32), 0.0, np.inf)
     rng = np.random.default_rng(SEED)
     order = rng.permutation(len(rows))
     samples = [(np.frombuffer(rows[i]["buckets"], np.uint32), np.frombuffer(rows[i]["shares"], np.float32),
@@ -99,6 +111,10 @@ def fit(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Model:
             embeddings[buckets] += rate * 10 * shares[:, None] * (layer @ error)
             layer += rate * 0.05 * np.outer(mean, error)
     table = embeddings @ layer
+    usage = np.full((len(languages), BUCKETS), 1e-3 / BUCKETS)
+    for buckets, shares, label in learnt:
+        usage[label, buckets] += shares
+    rarity = -np.log(usage / usage.sum(axis=1, keepdims=True)).T
     held = held or learnt
     logits = np.array([shares @ table[buckets] for buckets, shares, _ in held])
     labels = np.array([label for _, _, label in held])
@@ -106,7 +122,10 @@ def fit(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Model:
                           for s in np.geomspace(0.1, 10, 41))
     chances = _softmax(logits * sharpness)
     right = chances.max(axis=1)[chances.argmax(axis=1) == labels]
-    return Model(languages, (table * sharpness).astype(np.float32), float(min([0.5, *right * 0.9])))
+    # The rarest subword of a text stands for one of its subwords, so its share gives their number.
+    surprise = [shares @ rarity[buckets, label] - SHORT * np.sqrt(shares.min()) for buckets, shares, label in held]
+    return Model(languages, np.concatenate([table * sharpness, rarity], axis=1).astype(np.float32), float(min([0.5, *right * 0.9])),
+                 float(np.quantile(surprise, 0.99) * FOREIGN))
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
@@ -118,8 +137,9 @@ def identify_language(docs: DataFrame, model: Model, text: str = "text") -> Data
     """Add lang_pred, score and rejected to every row.
 
     A null text or one without a letter is ``und`` with score 0 and rejected;
-    any other gets a learnt language, rejected if its score is too low.  The
-    new columns must not exist.
+    any other gets a learnt language, rejected if its score is too low or its
+    subwords are foreign to that language.  A model without languages calls
+    every text ``und`` and rejects none.  The new columns must not exist.
     """
     new = {"lang_pred", "score", "rejected"} & set(docs.columns)
     if new:
@@ -131,17 +151,19 @@ def identify_language(docs: DataFrame, model: Model, text: str = "text") -> Data
         names = pa.array([*model.languages, UNKNOWN])
         for batch in batches:
             for part in slices(batch, text):
-                best = np.full(part.num_rows, len(model.languages))
-                score = np.zeros(part.num_rows)
+                known = len(model.languages)
+                best, score, surprise = np.full(part.num_rows, known), np.zeros(part.num_rows), np.zeros(part.num_rows)
                 lettered = pc.fill_null(pc.match_substring_regex(part.column(text), r"\p{L}"), False).to_numpy(zero_copy_only=False)
-                if model.languages:
+                if known:
                     for row, buckets in subwords(part.column(text)):
                         if lettered[row]:
                             counts = np.bincount(buckets, minlength=BUCKETS).astype(np.float32)
-                            chances = _softmax(counts @ model.table / len(buckets))
+                            sums = counts @ model.table / len(buckets)
+                            chances = _softmax(sums[:known])
                             best[row] = chances.argmax()
                             score[row] = chances[best[row]]
-                rejected = (score < model.reject_below) | (best == len(model.languages))
+                            surprise[row] = sums[known + best[row]] - SHORT / np.sqrt(len(buckets))
+                rejected = (score < model.reject_below) | (surprise > model.reject_above) | ((best == known) & (known > 0))
                 yield pa.RecordBatch.from_arrays([*part.columns, names.take(pa.array(best)), pa.array(score), pa.array(rejected)],
                                                  names=[*part.schema.names, "lang_pred", "score", "rejected"])
 

@@ -151,7 +151,8 @@ def mix_sources(docs: DataFrame, size: Column | None = None, doc_id: str = "doc_
     shards = quotas.agg(F.ceil(F.sum("slots") / SHARD_BLOCKS).alias("n")).first()["n"] or 1
     dealt = quotas.withColumn("shards", F.lit(int(shards))).mapInPandas(
         _deal, "source_no long, blocks long, slots long, cut long, shard long, first long, n long")
-    slots = dealt.repartition("source_no", "shard").mapInPandas(
+    # These rows are few and small but make many slots each, so the number of partitions is given.
+    slots = dealt.repartition(int(shards), "source_no", "shard").mapInPandas(
         _fill, "source_no long, shard long, slot long, repeat long, block long, room long")
     # Both sides grow with the corpus, however small their columns compress.
     spans = slots.join(pieces.hint("merge"), ["source_no", "block"]).filter("at < room").select(

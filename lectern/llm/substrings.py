@@ -116,8 +116,10 @@ def duplicate_spans(docs: DataFrame, window: int = WINDOW_WORDS, doc_id: str = "
     wanted = (references.join(varied, "anchor").groupBy(F.col("reference").alias(doc_id))
                         .agg(F.collect_set("anchor").alias("anchors")))
     windows = anchored_windows(texts.join(wanted, doc_id, "left"), window)
-    earliest = windows.groupBy("anchor", "window").agg(F.min("id").alias("reference"), F.max("id").alias("last")) \
-        .filter("reference < last").select("anchor", "window", "reference")
+    # Stored, so that a window which very many documents hold is a skewed join that Spark splits.
+    windows.groupBy("anchor", "window").agg(F.min("id").alias("reference"), F.max("id").alias("last")) \
+        .filter("reference < last").select("anchor", "window", "reference").write.parquet(f"{folder}-windows")
+    earliest = spark.read.parquet(f"{folder}-windows")
     single = windows.join(earliest, ["anchor", "window"]).filter("reference < id").select("id", "start", F.lit(1).alias("n"))
     stop = F.col("start") + F.col("n") + (window - 1)
     found = whole.unionByName(single).groupBy("id").agg(
