@@ -24,8 +24,16 @@ JSON_OPTIONS = {
 
 
 def is_json(body: Column) -> Column:
-    """True when a text is exactly one JSON value of any kind, with nothing after it; null for null."""
-    return F.size(F.from_json(F.concat(F.lit("["), body, F.lit("\n]")), "array<string>", JSON_OPTIONS)) == 1
+    """True when a text is exactly one JSON value of any kind, with nothing after it; null for null.
+
+    The parser stops where an array closes.  So the text stands before a mark
+    that it cannot hold itself, its own hash, and both must come back.
+    """
+    def ends_with_mark(mark: Column) -> Column:
+        items = F.from_json(F.concat(F.lit("["), body, F.lit("\n,"), mark, F.lit("]")), "array<string>", JSON_OPTIONS)
+        return bind(items, lambda x: (F.size(x) == 2) & (F.get(x, F.lit(1)) == mark))
+
+    return F.when(body.isNotNull(), F.coalesce(bind(F.xxhash64(body).cast("string"), ends_with_mark), F.lit(False)))
 
 
 def json_object(body: Column) -> Column:

@@ -7,9 +7,13 @@ similarity matrix of each model enters a Python worker for the merge loop.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lectern.operators.ordering import top_n_per_group
 
@@ -18,13 +22,31 @@ TERMS_PER_CLUSTER = 10
 
 
 def topic_similarity(weights: DataFrame, model: list[str] | None = None) -> DataFrame:
-    """Cosine similarity of every pair of topics within a model (0 with no shared term)."""
+    """Cosine similarity of every pair of topics within a model (0 with no shared term).
+
+    All weights of a term are brought together once.  Every task then adds up
+    the products of all pairs of topics over its terms, so what it sends on is
+    one small table for each model, however large the vocabulary.
+    """
     model = model or []
     norms = weights.groupBy(*model, "topic_id").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
-    a = weights.select(*model, F.col("topic_id").alias("topic_a"), "term", F.col("weight").alias("w_a"))
-    b = weights.select(*model, F.col("topic_id").alias("topic_b"), "term", F.col("weight").alias("w_b"))
-    dots = (a.join(b, model + ["term"]).filter(F.col("topic_a") < F.col("topic_b"))
-             .groupBy(*model, "topic_a", "topic_b").agg(F.sum(F.col("w_a") * F.col("w_b")).alias("dot")))
+    by_term = weights.groupBy(*model, "term").agg(F.collect_list("topic_id").alias("topics"),
+                                                  F.collect_list(F.col("weight").cast("double")).alias("weights")).drop("term")
+
+    def products(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for key, terms in frame.groupby(model, dropna=False) if model else [((), frame)]:
+                ids, place = np.unique(np.concatenate(terms["topics"].to_list()), return_inverse=True)
+                table = np.zeros((len(terms), len(ids)))
+                np.add.at(table, (np.repeat(np.arange(len(terms)), terms["topics"].str.len()), place), np.concatenate(terms["weights"].to_list()))
+                first, second = np.triu_indices(len(ids), 1)
+                yield pd.DataFrame({**dict(zip(model, key, strict=True)), "topic_a": ids[first], "topic_b": ids[second],
+                                    "dot": (table.T @ table)[first, second]})
+
+    kinds = {f.name: f.dataType for f in weights.schema.fields}
+    schema = T.StructType([*[T.StructField(c, kinds[c]) for c in model], T.StructField("topic_a", kinds["topic_id"]),
+                           T.StructField("topic_b", kinds["topic_id"]), T.StructField("dot", T.DoubleType())])
+    dots = by_term.mapInPandas(products, schema).groupBy(*model, "topic_a", "topic_b").agg(F.sum("dot").alias("dot"))
     na = norms.select(*model, F.col("topic_id").alias("topic_a"), F.col("norm").alias("n_a"))
     nb = norms.select(*model, F.col("topic_id").alias("topic_b"), F.col("norm").alias("n_b"))
     pairs = (na.join(nb, model) if model else na.crossJoin(nb)).filter(F.col("topic_a") < F.col("topic_b"))

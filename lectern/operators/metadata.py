@@ -58,7 +58,8 @@ def collapse_duplicates(df: DataFrame, key: str, order: str, columns: list[str]
 
     Plan: the rows are unpivoted to (key, column, value) and reduced to the
     first position of each distinct value with a partial aggregation, so
-    repeated rows of a hot key collapse on the map side.  The second
+    repeated rows of a hot key collapse on the map side.  Values are told apart
+    by 128 bits of hash, so long texts are never compared or sorted.  The second
     aggregation by key only sees distinct values, which the output holds
     anyway.  Its output is hash-partitioned by key, ready for a merge join.
     """
@@ -67,7 +68,8 @@ def collapse_duplicates(df: DataFrame, key: str, order: str, columns: list[str]
                                 for i, c in enumerate(columns)]))
     long = df.select(F.col(key), F.col(order).alias("_o"), cells.alias("_cell")) \
              .select(key, "_o", "_cell._c", "_cell._v")
-    firsts = long.groupBy(key, "_c", "_v").agg(F.min("_o").alias("_o"))
+    firsts = (long.groupBy(key, "_c", F.xxhash64("_v").alias("_h"), F.xxhash64("_v", F.lit(1)).alias("_i"))
+                  .agg(F.min("_o").alias("_o"), F.min_by("_v", "_o").alias("_v")))
     usable = F.col("_v").isNotNull() & (F.col("_v") != F.lit(""))
     aggs = []
     for i, c in enumerate(columns):

@@ -13,10 +13,14 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import LDA, LocalLDAModel
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from lectern.operators.text import bag_of_words
+from lectern.session import run_folder
 
 # Grid of the topic search: topic counts, document priors and term priors.
 TOPIC_COUNTS = [10, 20, 30, 40]
@@ -25,6 +29,7 @@ BETAS = ["symmetric", 0.01, 0.1, 0.5]
 PASSES = 10
 SEED = 42
 SAMPLING_RATE = 1.0
+STORED_WEIGHTS = "topicsMatrix struct<numRows int, numCols int, values array<double>>"
 
 
 @dataclass(frozen=True)
@@ -72,16 +77,23 @@ def parameter_grid(spark: SparkSession, points: list[GridPoint], num_terms: Data
 
 
 def to_vectors(tokens: DataFrame, vocabulary: DataFrame, doc_id: str = "doc_id", tok: str = "tokens",
-               out: str = "features") -> tuple[DataFrame, list[str]]:
-    """Sparse count vectors indexed by term_id, for documents with at least one token.
+               out: str = "features") -> DataFrame:
+    """Sparse count vectors indexed by term_id, for documents with at least one known token.
 
-    The vocabulary goes to the driver in term_id order, because the model's
-    topic matrix is K x V there anyway.
+    The vectors are put together on the executors from counts by term, and
+    stored in the fields that MLlib keeps a vector in; read back, they are
+    vectors.  Their order is fixed, so that a model fitted again is the same.
     """
-    terms = [r[0] for r in vocabulary.orderBy("term_id").select("term").collect()]
-    cv = CountVectorizerModel.from_vocabulary(terms, inputCol=tok, outputCol=out)
-    docs = tokens.filter(F.size(tok) > 0).select(doc_id, tok)
-    return cv.transform(docs).select(doc_id, out), terms
+    spark = tokens.sparkSession
+    size = vocabulary.agg(F.coalesce(F.max("term_id") + 1, F.lit(0))).first()[0]
+    counts = F.array_sort(F.collect_list(F.struct("term_id", F.col("cnt").cast("double").alias("cnt"))))
+    bags = bag_of_words(tokens, vocabulary, doc_id, tok).groupBy(doc_id).agg(counts.alias("counts"))
+    vector = F.struct(F.lit(0).cast("byte").alias("type"), F.lit(size).cast("int").alias("size"),
+                      F.col("counts.term_id").cast("array<int>").alias("indices"), F.col("counts.cnt").alias("values"))
+    folder = run_folder(spark, "vectors")
+    bags.select(doc_id, vector.alias(out)).sortWithinPartitions(doc_id).write.parquet(folder)
+    schema = T.StructType([T.StructField(doc_id, tokens.schema[doc_id].dataType), T.StructField(out, VectorUDT())])
+    return spark.read.schema(schema).parquet(folder)
 
 
 def lda_settings(point: GridPoint, passes: int = PASSES, seed: int = SEED, rate: float = SAMPLING_RATE) -> LDA:
@@ -103,13 +115,23 @@ def fit_lda(vectors: DataFrame, point: GridPoint, passes: int = PASSES, seed: in
 
 def topic_term_weights(model: LocalLDAModel, vocabulary: DataFrame, label: str | None = None) -> DataFrame:
     """(label, topic_id, term_id, term, weight): each topic's full distribution over terms."""
-    v = model.vocabSize()
-    topics = model.describeTopics(v)
-    long = topics.select(F.col("topic").cast("int").alias("topic_id"),
-                         F.inline(F.arrays_zip(F.col("termIndices").alias("term_id"),
-                                               F.col("termWeights").alias("weight"))))
-    out = long.join(vocabulary.select("term_id", "term"), "term_id")
-    return out.select(F.lit(label).alias("label"), "topic_id", F.col("term_id").cast("int"), "term", "weight")
+    folder = run_folder(vocabulary.sparkSession, "model")
+    model.save(folder)
+    return stored_topic_weights(folder, vocabulary, label)
+
+
+def stored_topic_weights(path: str, vocabulary: DataFrame, label: str | None = None) -> DataFrame:
+    """``topic_term_weights`` of a stored model, read by the executors.
+
+    MLlib stores the weights of all topics as one array, topic after topic.
+    """
+    stored = vocabulary.sparkSession.read.schema(STORED_WEIGHTS).parquet(f"{path}/data")
+    size = F.col("topicsMatrix.numRows")
+    cells = stored.select(size.alias("size"), F.posexplode("topicsMatrix.values").alias("place", "raw")).select(
+        F.expr("place div size").cast("int").alias("topic_id"), (F.col("place") % F.col("size")).alias("term_id"), "raw")
+    totals = cells.groupBy("topic_id").agg(F.sum("raw").alias("total"))
+    out = cells.join(F.broadcast(totals), "topic_id").join(vocabulary.select("term_id", "term"), "term_id")
+    return out.select(F.lit(label).alias("label"), "topic_id", "term_id", "term", (F.col("raw") / F.col("total")).alias("weight"))
 
 
 def infer_document_topics(model: LocalLDAModel, vectors: DataFrame, doc_id: str = "doc_id") -> DataFrame:

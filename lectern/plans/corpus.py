@@ -105,12 +105,13 @@ def read_corpus_csv(spark: SparkSession, path: str) -> DataFrame:
 def prepare_corpus(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ledger and hits to one clean row per case with text and flattened metadata.
 
-    Writes the corpus CSV and the missing-text log, and returns the corpus
-    as read back from the CSV.
+    Writes the corpus CSV and the missing-text log.  The result comes from the
+    stored Parquet table, which Spark can split; ``read_corpus_csv`` reads the
+    same rows from the CSV.
     """
     out_dir = out_dir or run_folder(spark, "prepare_corpus")
-    paths = prepare_corpus_job(spark, base_dir, out_dir)
-    return read_corpus_csv(spark, paths["corpus"])
+    prepare_corpus_job(spark, base_dir, out_dir)
+    return corpus_from_merged(spark.read.parquet(f"{out_dir}/merged"))
 
 
 def merge_text_metadata(spark: SparkSession, base_dir: str) -> DataFrame:

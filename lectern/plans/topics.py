@@ -5,6 +5,10 @@ least ten words of opinion text.  Each case gets a dense doc_id in case_id
 order, and its text goes through tokenizing, lemmatizing and stop-term
 removal.  Models are fitted with MLlib's online LDA; everything downstream
 of a model works on long tables.
+
+Fitting the grid takes most of the time of every job here.  A job that gets the
+output folder of a finished grid search as ``grid`` takes models, scores and
+corpus from there and fits nothing.
 """
 
 from __future__ import annotations
@@ -50,8 +54,7 @@ def model_inputs(spark: SparkSession, base_dir: str, corpus: DataFrame | None =
     """Corpus, vocabulary and count vectors shared by every model of a run."""
     docs = opinion_corpus(spark, base_dir, corpus)
     vocab = tx.build_vocabulary(docs.select("doc_id", "tokens")).checkpoint(eager=True)
-    vectors, _ = tp.to_vectors(docs, vocab)
-    vectors = vectors.checkpoint(eager=True)
+    vectors = tp.to_vectors(docs, vocab)
     return {"docs": docs, "vocab": vocab, "vectors": vectors}
 
 
@@ -135,16 +138,29 @@ def score_models(top_ids: list[tuple[str, int, int]], vocab: DataFrame, docs: Da
     return {"grid_results": results, "per_topic": per_topic, "top_terms": top_terms}
 
 
+GRID_TABLES = ["docs", "vocab", "vectors", "grid_results", "per_topic", "top_terms"]
+
+
+def stored_grid(spark: SparkSession, path: str) -> dict:
+    """The tables and models of a finished grid search, from its output folder."""
+    return {"path": path, **{name: spark.read.parquet(f"{path}/run/{name}") for name in GRID_TABLES}}
+
+
 def grid_search_job(spark: SparkSession, base_dir: str, out_dir: str, points: list[tp.GridPoint] | None = None,
-                    parallelism: int | None = None, corpus: DataFrame | None = None) -> dict:
-    """Fit and score every grid point, store each model under its label and the score tables as CSV."""
+                    parallelism: int | None = None, corpus: DataFrame | None = None, grid: str | None = None) -> dict:
+    """Fit and score every grid point; store each model under its label, all tables of the run, and the scores as CSV too."""
+    if grid is not None:
+        return stored_grid(spark, grid)
     points = points or tp.grid_points()
     inputs = model_inputs(spark, base_dir, corpus)
     top_ids = tp.fit_grid(inputs["vectors"], points, inputs["vocab"], out_dir, COHERENCE_TERMS, parallelism)
     scored = score_models(top_ids, inputs["vocab"], inputs["docs"], points)
-    write_csv_table(scored["grid_results"], f"{out_dir}/coherence_grid_results_csv")
-    write_csv_table(scored["per_topic"], f"{out_dir}/per_topic_coherence_csv")
-    return {**inputs, **scored, "points": points}
+    for name, table in {**inputs, **scored}.items():
+        table.write.parquet(f"{out_dir}/run/{name}")
+    run = stored_grid(spark, out_dir)
+    write_csv_table(run["grid_results"], f"{out_dir}/coherence_grid_results_csv")
+    write_csv_table(run["per_topic"], f"{out_dir}/per_topic_coherence_csv")
+    return run
 
 
 def grid_search(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -154,13 +170,13 @@ def grid_search(spark: SparkSession, base_dir: str, out_dir: str | None = None)
 
 
 def discover_job(spark: SparkSession, base_dir: str, out_dir: str, points: list[tp.GridPoint] | None = None,
-                 corpus: DataFrame | None = None) -> dict:
+                 corpus: DataFrame | None = None, grid: str | None = None) -> dict:
     """Grid search, best model, its topic clusters and the cluster summaries (CSV and JSON)."""
-    run = grid_search_job(spark, base_dir, out_dir, points, corpus=corpus)
+    run = grid_search_job(spark, base_dir, out_dir, points, corpus=corpus, grid=grid)
     best = tp.select_best_model(run["grid_results"]).first()
     label = best["label"]
-    model = tp.load_grid_model(out_dir, label)
-    weights = tp.topic_term_weights(model, run["vocab"], label).drop("label").checkpoint(eager=True)
+    model = tp.load_grid_model(run["path"], label)
+    weights = tp.stored_topic_weights(f"{run['path']}/models/{label}", run["vocab"]).drop("label").checkpoint(eager=True)
     sims = cl.topic_similarity(weights)
     topics = weights.select("topic_id").distinct()
     clusters = cl.cluster_topics(sims, topics).checkpoint(eager=True)
@@ -175,17 +191,17 @@ def discover_job(spark: SparkSession, base_dir: str, out_dir: str, points: list[
             "cluster_terms": cl.joined_terms(top, ", ", "terms")}
 
 
-def discover_topics(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def discover_topics(spark: SparkSession, base_dir: str, out_dir: str | None = None, grid: str | None = None) -> DataFrame:
     """Cluster summaries of the best model of the grid."""
     out_dir = out_dir or run_folder(spark, "discover_topics")
-    run = discover_job(spark, base_dir, out_dir)
+    run = discover_job(spark, base_dir, out_dir, grid=grid)
     return run["summaries"].withColumn("label", F.lit(run["best_label"]))
 
 
 def label_job(spark: SparkSession, base_dir: str, out_dir: str, points: list[tp.GridPoint] | None = None,
-              corpus: DataFrame | None = None) -> dict:
+              corpus: DataFrame | None = None, grid: str | None = None) -> dict:
     """Label the corpus with the topic clusters of the best model of the grid; writes the labels as CSV."""
-    run = discover_job(spark, base_dir, out_dir, points, corpus)
+    run = discover_job(spark, base_dir, out_dir, points, corpus, grid)
     mix = tp.infer_document_topics(run["model"], run["vectors"])
     parts = lb.label_documents(run["docs"].drop("tokens"), mix, run["clusters"], run["cluster_terms"])
     write_csv_table(parts["top1"].select("doc_id", "top_cluster", "top_score"), f"{out_dir}/top_cluster_csv")
@@ -196,21 +212,21 @@ def label_job(spark: SparkSession, base_dir: str, out_dir: str, points: list[tp.
 
 
 def label_corpus(spark: SparkSession, base_dir: str, out_dir: str, points: list[tp.GridPoint] | None = None,
-                 corpus: DataFrame | None = None) -> DataFrame:
+                 corpus: DataFrame | None = None, grid: str | None = None) -> DataFrame:
     """The corpus with its metadata and the topic clusters of the best model of the grid."""
-    return label_job(spark, base_dir, out_dir, points, corpus)["labelled"].drop("doc_id")
+    return label_job(spark, base_dir, out_dir, points, corpus, grid)["labelled"].drop("doc_id")
 
 
 def label_documents_lda(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                        points: list[tp.GridPoint] | None = None) -> DataFrame:
+                        points: list[tp.GridPoint] | None = None, grid: str | None = None) -> DataFrame:
     """Every opinion of the clean corpus with its metadata and topic clusters."""
-    return label_corpus(spark, base_dir, out_dir or run_folder(spark, "label_documents_lda"), points)
+    return label_corpus(spark, base_dir, out_dir or run_folder(spark, "label_documents_lda"), points, grid=grid)
 
 
 def topic_trends(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                 points: list[tp.GridPoint] | None = None) -> DataFrame:
+                 points: list[tp.GridPoint] | None = None, grid: str | None = None) -> DataFrame:
     """How much of each filing year's opinions every topic cluster takes up."""
-    run = label_job(spark, base_dir, out_dir or run_folder(spark, "topic_trends"), points)
+    run = label_job(spark, base_dir, out_dir or run_folder(spark, "topic_trends"), points, grid=grid)
     years = run["docs"].select("doc_id", F.substring("date_filed", 1, 4).alias("year"))
     return lb.cluster_trends(run["scores"], run["top1"], years, run["cluster_terms"])
 
@@ -234,26 +250,26 @@ def label_with_stored(docs: DataFrame, path: str, doc_id: str = "case_id") -> Da
     known = tx.known_tokens(docs, vocab, doc_id)
     counted = docs.join(known, doc_id, "left").withColumn("n_known", F.coalesce("n_known", F.lit(0).cast("long")))
     counted = counted.withColumn("n_unknown", F.size("tokens") - F.col("n_known")).checkpoint(eager=True)
-    vectors, _ = tp.to_vectors(counted.filter("n_known > 0"), vocab, doc_id)
+    vectors = tp.to_vectors(counted.filter("n_known > 0"), vocab, doc_id)
     mix = tp.infer_document_topics(model, vectors, doc_id)
     return lb.label_documents(counted.drop("tokens"), mix, spark.read.parquet(f"{path}/clusters"),
                               spark.read.parquet(f"{path}/cluster_terms"), doc_id)["labelled"]
 
 
 def label_new_opinions(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                       points: list[tp.GridPoint] | None = None) -> DataFrame:
+                       points: list[tp.GridPoint] | None = None, grid: str | None = None) -> DataFrame:
     """Newly fetched opinions, labelled by the model of the saved corpus so that old and new labels compare."""
     out_dir = out_dir or run_folder(spark, "label_new_opinions")
-    path = save_labeller(discover_job(spark, base_dir, out_dir, points), f"{out_dir}/labeller")
+    path = save_labeller(discover_job(spark, base_dir, out_dir, points, grid=grid), f"{out_dir}/labeller")
     new = new_responses(read_table(spark, base_dir, "ledger"), read_table(spark, base_dir, "fetch_log"))
     texts = rs.parse_responses(new, keep=["case_id"]).filter(tf.word_count("opinion_text") >= tf.MIN_DOCUMENT_WORDS)
     return label_with_stored(content_tokens(spark, base_dir, texts, ["case_id", "opinion_text"]), path)
 
 
 def grid_search_small(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                      points: list[tp.GridPoint] | None = None) -> DataFrame:
+                      points: list[tp.GridPoint] | None = None, grid: str | None = None) -> DataFrame:
     """Every topic of every model of the grid with its top terms and coherence; the best model is marked."""
-    run = grid_search_job(spark, base_dir, out_dir or run_folder(spark, "grid_search_small"), points)
+    run = grid_search_job(spark, base_dir, out_dir or run_folder(spark, "grid_search_small"), points, grid=grid)
     best = tp.select_best_model(run["grid_results"]).first()["label"]
     terms = F.array_sort(F.collect_list(F.struct("place", "term")))
     topics = run["top_terms"].groupBy("label", "topic_id").agg(F.transform(terms, lambda s: s["term"]).alias("top_terms"))
@@ -273,3 +289,51 @@ def opinion_topic_labels(spark: SparkSession, base_dir: str, out_dir: str | None
     out_dir = out_dir or run_folder(spark, "opinion_topic_labels")
     corpus = cp.refresh_corpus(spark, base_dir, f"{out_dir}/corpus")
     return label_corpus(spark, base_dir, out_dir, points, corpus)
+
+
+def topic_reading_list(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                       points: list[tp.GridPoint] | None = None, grid: str | None = None) -> DataFrame:
+    """The ten opinions that belong most clearly to each topic cluster, to read before naming it."""
+    run = label_job(spark, base_dir, out_dir or run_folder(spark, "topic_reading_list"), points, grid=grid)
+    cases = run["docs"].select("doc_id", "case_id", "case_name", "court", "date_filed")
+    scored = run["scores"].join(cases, "doc_id")
+    best = top_n_per_group(scored, ["cluster_id"], [F.col("score").desc(), F.col("case_id")], LABEL_TERMS)
+    return lb.attach_cluster_terms(best, run["cluster_terms"], "cluster_id", "cluster_terms").select(
+        F.col("cluster_id").cast("int"), "rank", "cluster_terms", "case_id", "score", "case_name", "court", "date_filed")
+
+
+def match_topics(topics: DataFrame, refits: DataFrame) -> DataFrame:
+    """For each topic and seed, the refitted topic that shares most top terms; ties go to the lower id.
+
+    ``topics`` has topic_id and top_terms; ``refits`` seed, topic_id and top_terms.
+    """
+    ours = topics.select("topic_id", F.explode("top_terms").alias("term"))
+    theirs = refits.select("seed", F.col("topic_id").alias("match"), F.explode("top_terms").alias("term"))
+    shared = ours.join(theirs, "term").groupBy("topic_id", "seed", "match").agg(F.count("*").cast("int").alias("n_shared"))
+    # A topic that shares no term with any is matched with the first.
+    seeds = F.array_sort(F.collect_set("seed"))
+    none = topics.join(F.broadcast(refits.agg(seeds.alias("seeds"), F.min("topic_id").alias("match"))), F.lit(True)).select(
+        "topic_id", F.explode("seeds").alias("seed"), "match", F.lit(0).alias("n_shared"))
+    best = top_n_per_group(shared.unionByName(none), ["topic_id", "seed"], [F.col("n_shared").desc(), F.col("match")], 1).drop("rank")
+    mean = best.groupBy("topic_id").agg(F.avg("n_shared").alias("mean_shared"))
+    found = refits.select("seed", F.col("topic_id").alias("match"), F.col("top_terms").alias("match_terms"))
+    return (topics.join(best, "topic_id").join(found, ["seed", "match"]).join(mean, "topic_id")
+                  .select("topic_id", "seed", "top_terms", "match_terms", "n_shared", "mean_shared"))
+
+
+def topic_stability(spark: SparkSession, base_dir: str, out_dir: str | None = None, points: list[tp.GridPoint] | None = None,
+                    grid: str | None = None, seeds: tuple[int, ...] = (1, 2, 3, 4, 5)) -> DataFrame:
+    """Which topics of the best model come back when it is fitted again with other random seeds."""
+    run = grid_search_job(spark, base_dir, out_dir or run_folder(spark, "topic_stability"), points, grid=grid)
+    best = tp.select_best_model(run["grid_results"]).first()
+    point = tp.GridPoint(best["grid_pos"], best["num_topics"], best["alpha"], best["beta"])
+    in_order = F.transform(F.array_sort(F.collect_list(F.struct("place", "term"))), lambda s: s["term"]).alias("top_terms")
+    topics = run["top_terms"].filter(F.col("label") == best["label"]).groupBy("topic_id").agg(in_order)
+
+    refitted = []
+    for seed in seeds:
+        described = tp.fit_lda(run["vectors"], point, seed=seed).describeTopics(COHERENCE_TERMS)
+        refitted += [(seed, row["topic"], place, int(i)) for row in described.collect() for place, i in enumerate(row["termIndices"])]
+    ids = spark.createDataFrame(refitted, "seed int, topic_id int, place int, term_id int")
+    refits = ids.join(run["vocab"].select("term_id", "term"), "term_id").groupBy("seed", "topic_id").agg(in_order)
+    return match_topics(topics, refits).select(F.lit(best["label"]).alias("label"), "*")

@@ -226,7 +226,7 @@ def test_planted_groups_recovered_by_lda(spark):
     de = [(100 + i, ["eins", "zwei", "drei", "vier"] * 5) for i in range(20)]
     docs = spark.createDataFrame(en + de, "doc_id long, tokens array<string>")
     vocab = tx.build_vocabulary(docs)
-    vectors, _ = tp.to_vectors(docs, vocab)
+    vectors = tp.to_vectors(docs, vocab)
     model = tp.fit_lda(vectors, tp.GridPoint(0, 2, "symmetric", "symmetric"))
     mix = tp.infer_document_topics(model, vectors)
     best = {r.doc_id: r.topic_id for r in mix.groupBy("doc_id").agg(
