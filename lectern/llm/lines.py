@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lectern.llm.names import free_name
 from lectern.session import run_folder
 
 MIN_SITES = 10
@@ -50,17 +51,21 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, doc_id: str
 
     The document of smallest id keeps such a line, so no content is lost
     altogether.  All rows, other columns, blank lines and null texts stay; a
-    text left without lines becomes empty.  ``doc_id`` must be unique.
+    text left without lines becomes empty.  ``doc_id`` must be unique, and the
+    column ``removed`` must not exist.
     """
+    if removed in docs.columns:
+        raise ValueError(f"column exists already: {removed}")
+    shared_lines = free_name(docs, "shared_lines")
     lines = docs.select(F.col(doc_id).alias("id"), F.col(site).alias("site"),
                         F.explode(line_keys(F.col(text))).alias("line")).filter("line is not null")
     shared = boilerplate_lines(lines, min_sites)
     hits = (lines.join(shared, "line").filter(F.col("id") != F.col("first_id"))
-                 .groupBy("id").agg(F.collect_set("line").alias("shared_lines")))
+                 .groupBy("id").agg(F.collect_set("line").alias(shared_lines)))
     joined = docs.join(hits.withColumnRenamed("id", doc_id), doc_id, "left")
     numbered = F.arrays_zip(F.split(text, "\n").alias("text"), line_keys(F.col(text)).alias("key"))
-    kept = F.filter(numbered, lambda x: x["key"].isNull() | ~F.array_contains("shared_lines", x["key"]))
-    changed = F.col("shared_lines").isNotNull()
+    kept = F.filter(numbered, lambda x: x["key"].isNull() | ~F.array_contains(shared_lines, x["key"]))
+    changed = F.col(shared_lines).isNotNull()
     n_removed = F.when(changed, F.size(numbered) - F.size(kept)).otherwise(0)
     cleaned = F.when(changed, F.array_join(F.transform(kept, lambda x: x["text"]), "\n")).otherwise(F.col(text))
     return joined.select(*[cleaned.alias(text) if c == text else F.col(c) for c in docs.columns],

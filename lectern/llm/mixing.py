@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lectern.functions.binding import bind
+from lectern.llm.names import free_name
 from lectern.operators.ordering import assign_positions
 from lectern.session import run_folder
 
@@ -166,13 +167,14 @@ def mixed_documents(docs: DataFrame, mix: Mix, doc_id: str = "doc_id", text: str
     A document that a repeat takes whole keeps its text as it is; of another,
     the taken words stay, joined by spaces.
     """
+    taken_id, whole, spans = (free_name(docs, name) for name in ("taken_id", "whole", "taken_spans"))
     taken = mix.spans.groupBy("doc_id", "repeat").agg(
         F.sum("n_words").alias("taken_words"), F.array_sort(F.collect_list(F.struct("first_word", "n_words"))).alias("taken_spans"))
     taken = taken.join(mix.documents.select("doc_id", "size"), "doc_id").select(
-        F.col("doc_id").alias("taken_id"), (F.col("taken_words") == F.col("size")).alias("whole"), "taken_spans")
+        F.col("doc_id").alias(taken_id), (F.col("taken_words") == F.col("size")).alias(whole), F.col("taken_spans").alias(spans))
     # A long text has many spans, so its words are found once for all of them.
-    parts = bind(F.regexp_extract_all(text, F.lit(WORD), 0), lambda words: F.transform("taken_spans", lambda s: F.array_join(
+    parts = bind(F.regexp_extract_all(text, F.lit(WORD), 0), lambda words: F.transform(spans, lambda s: F.array_join(
         F.slice(words, (s["first_word"] + 1).cast("int"), s["n_words"].cast("int")), " ")))
-    joined = docs.join(taken, docs[doc_id] == taken["taken_id"])
-    new = F.when(F.col("whole"), docs[text]).otherwise(F.array_join(parts, " "))
+    joined = docs.join(taken, docs[doc_id] == taken[taken_id])
+    new = F.when(F.col(whole), docs[text]).otherwise(F.array_join(parts, " "))
     return joined.select(*[new.alias(c) if c == text else docs[c] for c in docs.columns])
