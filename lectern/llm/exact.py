@@ -48,7 +48,8 @@ def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
         groups = level.groupBy("part", "slice").agg(F.count("*").alias("n"), best.alias("keep")).filter("n > 1")
         groups.write.parquet(f"{folder}/groups-{depth}")
         repeated = spark.read.parquet(f"{folder}/groups-{depth}")
-        found = level.join(repeated, ["part", "slice"], "left").select(
+        # Both sides grow with the corpus, so neither is ever broadcast.
+        found = level.join(repeated.hint("merge"), ["part", "slice"], "left").select(
             "id", "size", "sha", F.coalesce("keep", "id").alias("keep"), F.coalesce("n", F.lit(1)).alias("n"), "rest",
             (F.col("n").isNull() | (F.char_length("slice") < width)).alias("done"))
         path = f"{folder}/level-{depth}"
