@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lectern.functions import keys as K
-from lectern.streaming.common import read_if_present, read_stream, run_to_end, utc_date
+from lectern.streaming.common import read_stream, run_to_end, utc_date
+from lectern.streaming.state import StateTable
 
 _DAILY = T.StructType([T.StructField("day", T.DateType()), T.StructField("outcome", T.StringType()),
                        T.StructField("key", T.StringType()), T.StructField("attempts", T.LongType())])
@@ -20,38 +18,11 @@ _STATE = T.StructType([T.StructField("case_id", T.StringType()), T.StructField("
                        T.StructField("ever_ok", T.BooleanType())])
 
 
-def _upsert(spark: SparkSession, table_dir: str, keys: list[str], schema: T.StructType):
-    """foreachBatch function replacing the rows of updated keys in a versioned table.
-
-    Version ``v=<batch_id>`` holds the whole table after that batch; a replayed
-    batch rebuilds the same version from the one before it.
-    """
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        prev = latest_version(spark, table_dir, schema, before=batch_id)
-        updated = batch.select(*[f.name for f in schema.fields])
-        # Null is a key value like any other.
-        new = updated.select(*[F.col(k).alias(f"new_{k}") for k in keys])
-        same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"new_{k}")) for k in keys])
-        kept = prev.join(new, same, "left_anti")
-        kept.unionByName(updated).write.mode("overwrite").parquet(f"{table_dir}/v={batch_id}")
-    return merge
-
-
-def latest_version(spark: SparkSession, table_dir: str, schema: T.StructType, before: int | None = None) -> DataFrame:
-    """The newest complete version of a table written by ``_upsert``."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    versions = []
-    if fs.exists(jvm_path):
-        for st in fs.listStatus(jvm_path):
-            name = st.getPath().getName()
-            if name.startswith("v=") and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                v = int(name[2:])
-                if before is None or v < before:
-                    versions.append(v)
-    if not versions:
-        return spark.createDataFrame([], schema)
-    return read_if_present(spark, f"{table_dir}/v={max(versions)}", schema)
+def _keep_state(rows: DataFrame, table: StateTable, checkpoint: str) -> DataFrame:
+    """Merge the changed rows of a running aggregate into a table, batch by batch, and return the table."""
+    run_to_end(rows.writeStream.outputMode("update").foreachBatch(table.merge).option("checkpointLocation", checkpoint))
+    table.drop_before(table.versions())
+    return table.read()
 
 
 def fetch_outcomes_stream(spark: SparkSession, log_path: str, table_dir: str, checkpoint: str,
@@ -68,11 +39,8 @@ def fetch_outcomes_stream(spark: SparkSession, log_path: str, table_dir: str, ch
                      K.usable_key("case_id").alias("key"))
              .dropDuplicates(["seq"])
              .groupBy("day", "outcome", "key").agg(F.count("*").alias("attempts")))
-    writer = (rows.writeStream.outputMode("update")
-              .foreachBatch(_upsert(spark, table_dir, ["day", "outcome", "key"], _DAILY))
-              .option("checkpointLocation", checkpoint))
-    run_to_end(writer)
-    return daily_outcomes(latest_version(spark, table_dir, _DAILY))
+    table = StateTable(spark, table_dir, ["day", "outcome", "key"], _DAILY)
+    return daily_outcomes(_keep_state(rows, table, checkpoint))
 
 
 def daily_outcomes(per_case: DataFrame) -> DataFrame:
@@ -98,8 +66,4 @@ def fetch_state_upsert(spark: SparkSession, log_path: str, table_dir: str, check
                      K.outcome(F.col("_last.status")).alias("last_outcome"),
                      F.col("_last.fetched_at").alias("last_fetched_at"), "attempts",
                      F.coalesce(F.col("ever_ok"), F.lit(False)).alias("ever_ok")))
-    writer = (rows.writeStream.outputMode("update")
-              .foreachBatch(_upsert(spark, table_dir, ["case_id"], _STATE))
-              .option("checkpointLocation", checkpoint))
-    run_to_end(writer)
-    return latest_version(spark, table_dir, _STATE)
+    return _keep_state(rows, StateTable(spark, table_dir, ["case_id"], _STATE), checkpoint)

@@ -7,7 +7,9 @@ import shutil
 
 from pyspark.sql import functions as F
 
+from lectern.operators import collection as co
 from lectern.streaming import fetches, ledger, pages
+from lectern.streaming.state import STATE_PARTS, StateTable
 
 
 def _land(df, folder, name):
@@ -53,7 +55,6 @@ def test_hits_stream_ignores_relanded_pages(spark, sf001, tmp_path):
 
 
 def test_state_upsert_matches_batch_over_two_batches(spark, sf001, tmp_path):
-    from lectern.operators import collection as co
     log = spark.read.parquet(f"{sf001}/fetch_log.parquet")
     landing = str(tmp_path / "log")
     os.makedirs(landing)
@@ -65,3 +66,46 @@ def test_state_upsert_matches_batch_over_two_batches(spark, sf001, tmp_path):
     expected = co.fetch_state(log)
     cols = expected.columns
     assert sorted(tuple(r) for r in state.select(*cols).collect()) == sorted(tuple(r) for r in expected.collect())
+
+
+def _stored_files(folder):
+    return [os.path.join(at, name) for at, _, names in os.walk(folder) for name in names if name.endswith(".parquet")]
+
+
+def test_state_tables_keep_one_version_over_many_batches(spark, sf001, tmp_path):
+    log = spark.read.parquet(f"{sf001}/fetch_log.parquet")
+    landing = str(tmp_path / "log")
+    os.makedirs(landing)
+    for i in range(5):
+        _land(log.filter(F.col("seq") % 5 == 4 - i), landing, f"{i}.parquet")
+    work = str(tmp_path / "s")
+    state = fetches.fetch_state_upsert(spark, landing, f"{work}/state", f"{work}/cp", max_files=1)
+    expected = co.fetch_state(log)
+    assert sorted(map(tuple, state.select(*expected.columns).collect())) == sorted(map(tuple, expected.collect()))
+    assert len(_stored_files(f"{work}/state")) <= STATE_PARTS
+
+    daily = fetches.fetch_outcomes_stream(spark, landing, f"{work}/daily", f"{work}/cp2", max_files=1)
+    whole = fetches.fetch_outcomes_stream(spark, f"{sf001}/fetch_log.parquet", f"{work}/whole", f"{work}/cp3")
+    assert sorted(map(tuple, daily.collect())) == sorted(map(tuple, whole.collect()))
+    assert len(_stored_files(f"{work}/daily")) <= STATE_PARTS
+
+
+def test_state_table_rewrites_touched_parts_and_replays(spark, tmp_path):
+    rows = spark.createDataFrame([(None, 0)] + [(str(i), 0) for i in range(200)], "key string, n int")
+    path = str(tmp_path / "state")
+    table = StateTable(spark, path, ["key"], rows.schema)
+    assert table.read().count() == 0
+    table.merge(rows, 0)
+    table.merge(rows.limit(0), 1)
+    for batch_id in (2, 3, 3):  # the last batch is replayed
+        table.merge(spark.createDataFrame([(None, batch_id)], rows.schema), batch_id)
+    assert len(_stored_files(f"{path}/v=3")) == 1 and len(_stored_files(f"{path}/v=2")) == 1
+    stored = {row["key"]: row["n"] for row in table.read().collect()}
+    assert stored == {None: 3, **{str(i): 0 for i in range(200)}}
+
+    # Another run goes on from there and leaves what it did not write.
+    later = StateTable(spark, path, ["key"], rows.schema)
+    later.merge(spark.createDataFrame([("7", 4)], rows.schema), 4)
+    later.drop_before(later.versions())
+    assert table.read().count() == 201 and table.read().filter("key = '7'").first()["n"] == 4
+    assert len(_stored_files(f"{path}/v=3")) == 1
