@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from lectern.functions import keys as K
 from lectern.operators import audits, citations
 from lectern.operators.keywords import distinctive_terms
+from lectern.operators.ordering import assign_positions
+from lectern.operators.related import related_documents
 from lectern.plans import corpus as cp
 from lectern.plans.topics import content_tokens
 from lectern.session import run_folder
@@ -29,6 +31,15 @@ def court_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
     return distinctive_terms(tokens, courts.filter("case_id is not null").distinct(), 10, "case_id", "court_id")
 
 
+def related_cases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five opinions most like each opinion in wording, to lead a reader on to related cases."""
+    numbered = assign_positions(opinions(spark, base_dir), [F.col("case_id")], "doc_id")
+    related = related_documents(content_tokens(spark, base_dir, numbered, ["doc_id"]))
+    cases = numbered.select("doc_id", "case_id")
+    others = cases.select(F.col("doc_id").alias("related_id"), F.col("case_id").alias("related_case_id"))
+    return related.join(cases, "doc_id").join(others, "related_id").select("case_id", "related_case_id", "rank", "similarity")
+
+
 def cited_authorities(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which earlier decisions and statute sections each opinion cites."""
     reported = read_table(spark, base_dir, "search_hits").select(K.key_text("cluster_id").alias("case_id"), "citation")

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter
 
+import pytest
+
 from lectern.operators import audits, citations
 from lectern.operators.keywords import distinctive_terms
+from lectern.operators.related import related_documents
 from lectern.plans.topics import match_topics
 from lectern.sources.pages import landed_hits
 
@@ -74,3 +78,34 @@ def test_topics_are_matched_by_shared_terms(spark):
     found = {(row["topic_id"], row["seed"]): (row["match_terms"], row["n_shared"], row["mean_shared"]) for row in match_topics(topics, refits).collect()}
     assert found == {(0, 1): (["b", "c"], 1, 1.5), (0, 2): (["a", "b"], 2, 1.5), (1, 1): (["d", "c"], 2, 1.0), (1, 2): (["x", "y"], 0, 1.0),
                      (2, 1): (["b", "c"], 0, 0.0), (2, 2): (["x", "y"], 0, 0.0)}
+
+
+def _cosines(docs):
+    """Similarity of every two documents, by plain Python."""
+    counts = {d: Counter(tokens) for d, tokens in docs if tokens}
+    n_with = Counter(t for c in counts.values() for t in c)
+    weights = {d: {t: k * math.log(len(counts) / n_with[t]) for t, k in c.items()} for d, c in counts.items()}
+    norms = {d: math.sqrt(sum(x * x for x in w.values())) for d, w in weights.items()}
+    return {(a, b): sum(x * weights[b].get(t, 0) for t, x in weights[a].items()) / (norms[a] * norms[b])
+            for a in weights for b in weights if a != b and norms[a] and norms[b]}
+
+
+@pytest.mark.parametrize("lengths", [(256,), (2, 6), ()])
+def test_related_documents_equal_brute_force(spark, lengths):
+    # Invented words: frequent and rare ones, a crowd of copies, a document apart, and empty ones.
+    rng = random.Random(3)
+    docs = [(i, ["all"] + [f"w{int(rng.paretovariate(0.7)) % 60}" for _ in range(rng.randint(1, 25))]) for i in range(50)]
+    docs += [(50 + i, ["all", "same", "text", "w1"]) for i in range(12)]
+    docs += [(70, ["all", "apart"]), (71, ["all"]), (72, []), (73, None)]
+    found = related_documents(spark.createDataFrame(docs, "doc_id long, tokens array<string>"), 5, lengths=lengths).collect()
+    true = _cosines(docs)
+    rows = {}
+    for row in sorted(found, key=lambda r: (r["doc_id"], r["rank"])):
+        assert row["similarity"] == pytest.approx(true[row["doc_id"], row["related_id"]], abs=1e-9)
+        rows.setdefault(row["doc_id"], []).append(row)
+    for doc, _ in docs:
+        best = sorted((s for (a, _), s in true.items() if a == doc and s > 0), reverse=True)[:5]
+        mine = rows.get(doc, [])
+        assert [r["rank"] for r in mine] == list(range(1, len(best) + 1))
+        assert len({r["related_id"] for r in mine}) == len(mine)
+        assert [r["similarity"] for r in mine] == pytest.approx(best, abs=1e-9)
