@@ -102,23 +102,34 @@ def duplicate_spans(docs: DataFrame, window: int = WINDOW_WORDS, doc_id: str = "
     A span {start, stop} is a run of words that lies in repeated windows of
     ``window`` words.  Documents without one have no row.  Repeats within one
     document don't count.  Null texts have no words.  ``doc_id`` must be unique.
+
+    The first document of every block and window is found with partial minima
+    and stored.  Joined back from there, a passage that a third of all documents
+    hold is a skewed join, which Spark splits.
     """
     spark = docs.sparkSession
-    folder = run_folder(spark, "reference-blocks")
+    folder = run_folder(spark, "passages")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    def first_documents(df: DataFrame, part: str) -> DataFrame:
+        return df.groupBy("anchor", part).agg(F.min("id").alias("reference"), F.max("id").alias("last"))
+
     texts = docs.select(doc_id, text)
     blocks = reference_blocks(texts, window)
-    blocks.groupBy("anchor", "block").agg(F.min("id").alias("reference"), F.max("id").alias("last")).write.parquet(folder)
-    references = spark.read.parquet(folder)
+    references = stored(first_documents(blocks, "block"), "blocks")
     shared = references.filter("reference < last").select("anchor", "block", "reference")
-    whole = blocks.join(shared, ["anchor", "block"]).filter("reference < id").select("id", "start", "n")
+    # What is joined back grows with the corpus, so it is never broadcast.
+    whole = blocks.join(shared.hint("merge"), ["anchor", "block"]).filter("reference < id").select("id", "start", "n")
     # Different blocks with one anchor can share windows: compare those of their first documents.
-    varied = references.groupBy("anchor").agg(F.count("*").alias("blocks")).filter("blocks > 1").select("anchor")
-    wanted = (references.join(varied, "anchor").groupBy(F.col("reference").alias(doc_id))
+    varied = stored(references.groupBy("anchor").agg(F.count("*").alias("blocks")).filter("blocks > 1").select("anchor"), "varied")
+    wanted = (references.join(varied.hint("merge"), "anchor").groupBy(F.col("reference").alias(doc_id))
                         .agg(F.collect_set("anchor").alias("anchors")))
-    windows = anchored_windows(texts.join(wanted, doc_id, "left"), window)
-    earliest = windows.groupBy("anchor", "window").agg(F.min("id").alias("reference"), F.max("id").alias("last")) \
-        .filter("reference < last").select("anchor", "window", "reference")
-    single = windows.join(earliest, ["anchor", "window"]).filter("reference < id").select("id", "start", F.lit(1).alias("n"))
+    windows = stored(anchored_windows(texts.join(wanted, doc_id, "left"), window), "windows")
+    earliest = stored(first_documents(windows, "window").filter("reference < last").select("anchor", "window", "reference"), "earliest")
+    single = windows.join(earliest.hint("merge"), ["anchor", "window"]).filter("reference < id").select("id", "start", F.lit(1).alias("n"))
     stop = F.col("start") + F.col("n") + (window - 1)
     found = whole.unionByName(single).groupBy("id").agg(
         F.array_sort(F.collect_list(F.struct("start", stop.alias("stop")))).alias("spans"))
