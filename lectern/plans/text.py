@@ -75,7 +75,9 @@ def build_vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def bag_of_words(spark: SparkSession, base_dir: str) -> DataFrame:
-    toks = modelling_tokens(spark, base_dir).persist()
+    folder = run_folder(spark, "tokens")
+    modelling_tokens(spark, base_dir).write.parquet(folder)
+    toks = spark.read.parquet(folder)
     return tx.bag_of_words(toks, tx.build_vocabulary(toks))
 
 
