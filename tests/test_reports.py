@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from lectern.operators import audits, citations
+from lectern.operators import audits, citations, related
 from lectern.operators.keywords import distinctive_terms
 from lectern.operators.related import related_documents
 from lectern.plans.topics import match_topics
@@ -109,3 +109,19 @@ def test_related_documents_equal_brute_force(spark, lengths):
         assert [r["rank"] for r in mine] == list(range(1, len(best) + 1))
         assert len({r["related_id"] for r in mine}) == len(mine)
         assert [r["similarity"] for r in mine] == pytest.approx(best, abs=1e-9)
+
+
+def test_related_documents_store_no_table_of_pairs(spark, tmp_path, monkeypatch):
+    # Invented words that most documents share, so that every document is somewhat like every other.
+    rng = random.Random(8)
+    docs = [(i, rng.choices([f"w{j}" for j in range(25)], k=40)) for i in range(300)]
+    monkeypatch.setattr(related, "run_folder", lambda _, name: str(tmp_path / name))
+    monkeypatch.setattr(related, "PIECE", 7, raising=False)
+    found = related_documents(spark.createDataFrame(docs, "doc_id long, tokens array<string>"), 5).collect()
+    true = {}
+    for (a, _), s in _cosines(docs).items():
+        true.setdefault(a, []).append(s)
+    best = sorted((a, round(s, 8)) for a, scores in true.items() for s in sorted(scores)[-5:])
+    assert sorted((row["doc_id"], round(row["similarity"], 8)) for row in found) == best
+    stored = {path.parent for path in tmp_path.rglob("_SUCCESS")}
+    assert stored and max(spark.read.parquet(str(path)).count() for path in stored) <= 300 * 25
