@@ -104,6 +104,13 @@ def test_crowd_of_copies_near_the_threshold_stays_together(spark):
     assert [found[i] for i in range(len(texts))] == expected
 
 
+def test_two_documents_alone_in_a_band_are_compared_whatever_their_samples(spark):
+    size = minhash.BANDS * minhash.BAND_ROWS
+    rows = [(1, bytes(size), [5, 10]), (2, bytes([1] * size), [5, 20]), (3, bytes([2] * size), [7, 30])]
+    samples = spark.createDataFrame(rows, "id long, samples binary, bands array<long>")
+    assert [tuple(row) for row in minhash.candidate_pairs(samples).collect()] == [(1, 2)]
+
+
 def test_components_of_paths_stars_and_rings(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(200, 201), (201, 202), (202, 200), (9, 9)]
     found = dict(connected_components(spark.createDataFrame(edges, "a long, b long")).collect())
