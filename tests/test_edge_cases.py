@@ -233,3 +233,16 @@ def test_planted_groups_recovered_by_lda(spark):
         F.max_by("topic_id", "prob").alias("topic_id")).collect()}
     assert len({best[i] for i in range(20)}) == 1 and len({best[100 + i] for i in range(20)}) == 1
     assert best[0] != best[100]
+
+
+def test_only_occurrences_of_the_chosen_terms_are_moved(spark):
+    docs = spark.range(1, 4).selectExpr("id AS doc_id", "split('a b c a', ' ') AS tokens")
+    terms = docs.selectExpr("explode(tokens) AS term").groupBy("term").count().filter("term < 'c'")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        runs = ch.term_runs(docs, terms, window=3)
+        assert "SortMergeJoin" not in runs._jdf.queryExecution().executedPlan().toString()
+        assert {tuple(row) for row in runs.filter("_doc = 1").collect()} == {(1, "a", 0, 1), (1, "b", 0, 1)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
