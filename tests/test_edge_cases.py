@@ -15,6 +15,7 @@ from lectern.operators import responses as rs
 from lectern.operators import text as tx
 from lectern.operators import topics as tp
 from lectern.operators.ordering import assign_positions
+from lectern.plans import text as text_plans
 from lectern.sources import pages as pg
 from lectern.sources.csv import read_csv_table, write_csv_table
 
@@ -246,3 +247,11 @@ def test_only_occurrences_of_the_chosen_terms_are_moved(spark):
         assert {tuple(row) for row in runs.filter("_doc = 1").collect()} == {(1, "a", 0, 1), (1, "b", 0, 1)}
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_stored_bags_are_counted_once_and_add_up_repeated_documents(spark):
+    docs = spark.createDataFrame([(1, ["a", "b", "a"]), (1, ["a"]), (2, [])], "doc_id long, tokens array<string>")
+    vocabulary = spark.createDataFrame([(0, "a"), (1, "b")], "term_id int, term string")
+    bags = text_plans.term_bags(docs, vocabulary)
+    assert bags._jdf.queryExecution().optimizedPlan().toString().count("Aggregate") == 1
+    assert {tuple(row) for row in bags.collect()} == {(1, 0, 3), (1, 1, 1)}
