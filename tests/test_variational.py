@@ -43,3 +43,14 @@ def test_a_grid_takes_few_jobs_and_mllib_loads_its_models(spark, tmp_path):
         assert isinstance(model, LocalLDAModel) and model.getK() == 3 and model.vocabSize() == 15
         described = {(p.label, row["topic"], i) for row in model.describeTopics(5).collect() for i in row["termIndices"]}
         assert described == {row for row in top if row[0] == p.label} and len(described) == 15
+
+
+def test_refits_with_other_seeds_share_their_passes(spark, monkeypatch):
+    docs = spark.range(30).selectExpr("id AS doc_id", "transform(sequence(1, 20), i -> concat('t', (id % 2) * 4 + i % 4)) AS tokens")
+    vectors = tp.to_vectors(docs, tx.build_vocabulary(docs))
+    passes = []
+    one_pass = va._one_pass
+    monkeypatch.setattr(va, "_one_pass", lambda *args: passes.append(args) or one_pass(*args))
+    rows = tp.refit_top_terms(vectors, tp.GridPoint(0, 2, "symmetric", "symmetric"), (1, 2, 3), 4)
+    assert len(passes) == tp.PASSES
+    assert sorted(row[:3] for row in rows) == [(seed, topic, place) for seed in (1, 2, 3) for topic in (0, 1) for place in range(4)]
