@@ -27,6 +27,33 @@ def test_mixtures_settle_where_plain_steps_do():
     np.testing.assert_allclose(found, va.exp_digamma(gamma), atol=0.05)
 
 
+def random_documents(words: int, likeness: float = 0.05):
+    """Random term weights of six topics, low priors and term counts of 40 documents, made up for the test."""
+    rng = np.random.default_rng(5)
+    weights = rng.dirichlet(np.full(50, likeness), (40, 6)).swapaxes(1, 2)
+    return weights, np.full((40, 6), 0.01), rng.multinomial(words, np.full(50, 0.02), 40).astype(float)
+
+
+def test_no_topic_gets_more_than_all_tokens_of_a_document(monkeypatch):
+    weights, alphas, counts = random_documents(300, likeness=100)
+    tried = []
+    exp_digamma = va.exp_digamma
+    monkeypatch.setattr(va, "exp_digamma", lambda x: tried.append(x.max(initial=0)) or exp_digamma(x))
+    va.fit_mixtures(weights, alphas, counts)
+    assert max(tried) <= 300.02
+
+
+@pytest.mark.parametrize("words", [300, 50_000])
+def test_single_precision_gives_the_mixtures_of_double_precision(monkeypatch, words):
+    weights, alphas, counts = random_documents(words)
+    shares, ratios = va.fit_mixtures(weights, alphas, counts)
+    monkeypatch.setattr(va, "SINGLE_TOKENS", 0)
+    exact, _ = va.fit_mixtures(weights, alphas, counts)
+    np.testing.assert_allclose(shares, exact, atol=0.05)
+    # Every token belongs to some topic.
+    np.testing.assert_allclose((shares * np.einsum("dn,dnk->dk", ratios, weights)).sum(axis=1), words)
+
+
 def test_a_grid_takes_few_jobs_and_mllib_loads_its_models(spark, tmp_path):
     docs = spark.range(60).selectExpr("id AS doc_id", "transform(sequence(1, 30), i -> concat('t', (id % 3) * 5 + i % 5)) AS tokens")
     vocab = tx.build_vocabulary(docs)
